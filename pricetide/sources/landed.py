@@ -38,18 +38,23 @@ def clean_bars(landed: DataFrame) -> DataFrame:
     )
 
 
-def latest_bars(landed: DataFrame) -> DataFrame:
+def latest_bars(landed: DataFrame, count_copies: bool = False) -> DataFrame:
     """One bar per (symbol, date): the row of the latest download wins.
 
     Later downloads restate the last days of earlier ones, and some files were loaded
     twice, so whole rows repeat. Grouping with ``max_by`` on ``source_file`` combines
     repeated copies map-side before the shuffle, so a key with very many copies never
-    lands whole in one task.
+    lands whole in one task. With ``count_copies`` a ``landed_rows`` column tells how
+    many landed rows stood behind each bar.
     """
     cleaned = clean_bars(landed)
-    return cleaned.groupBy("symbol", "date").agg(
-        F.max_by(F.struct(*PRICE_COLUMNS), "source_file").alias("_bar")
-    ).select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in PRICE_COLUMNS])
+    aggs = [F.max_by(F.struct(*PRICE_COLUMNS), "source_file").alias("_bar")]
+    if count_copies:
+        aggs.append(F.count(F.lit(1)).alias("landed_rows"))
+    out = ["landed_rows"] if count_copies else []
+    return cleaned.groupBy("symbol", "date").agg(*aggs).select(
+        "symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in PRICE_COLUMNS], *out
+    )
 
 
 def history_scan(

@@ -101,3 +101,14 @@ def assert_matches_sql(df, sql, folder, key=None, rtol=1e-9, atol=1e-9):
     cols, rows = duckdb_rows(sql, folder)
     actual = [tuple(r) for r in df.collect()]
     assert_rows_match(df.columns, actual, cols, rows, key=key, rtol=rtol, atol=atol)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
