@@ -72,7 +72,17 @@ def lstm_fit(
         w = w.unionByName(marker)
     schema = T.StructType(_key_fields(windows, keys) + MODEL_FIELDS)
     fit = lstm_cell.fit_group(list(keys), time_step, units, epochs, batch_size, learning_rate, seed)
-    return w.groupBy(*keys).applyInPandas(fit, schema)
+    # Each fit costs seconds of CPU while its input is tiny, so adaptive execution would
+    # coalesce the shuffle into a few partitions and fit the series one after another.
+    # An explicit partition count keeps one task per series bucket across the cluster.
+    spread = w.repartition(training_partitions(windows.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInPandas(fit, schema)
+
+
+def training_partitions(spark) -> int:
+    """Partitions for per-series fitting: every core of the cluster, at least."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 def loss_history(models: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

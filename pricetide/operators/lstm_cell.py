@@ -88,46 +88,67 @@ def loss_and_gradients(w: Weights, x: np.ndarray, y: np.ndarray):
     for t in range(steps):
         xt = x[:, t : t + 1]
         z = xt * w.kernel + h @ w.recurrent + w.bias
-        i = _sigmoid(z[:, :u])
-        f = _sigmoid(z[:, u : 2 * u])
+        gates = _sigmoid(z)  # i, f and o are read from here; the g slot is unused
+        i, f, o = gates[:, :u], gates[:, u : 2 * u], gates[:, 3 * u :]
         g_pre = z[:, 2 * u : 3 * u]
         g = np.maximum(g_pre, 0.0)
-        o = _sigmoid(z[:, 3 * u :])
         c_prev, h_prev = c, h
         c = f * c_prev + i * g
         rc = np.maximum(c, 0.0)
         h = o * rc
-        tape.append((xt, h_prev, c_prev, i, f, g_pre, g, o, c, rc))
+        tape.append((xt, h_prev, c_prev, gates, g_pre, g, c, rc))
     out = h @ w.dense + w.dense_bias
     err = out - y
     loss = float(np.mean(err * err))
 
     d_out = 2.0 * err / n
-    g_dense = h.T @ d_out
-    g_dense_bias = float(d_out.sum())
-    g_kernel = np.zeros_like(w.kernel)
-    g_recurrent = np.zeros_like(w.recurrent)
-    g_bias = np.zeros_like(w.bias)
+    grads = Weights(
+        np.zeros_like(w.kernel), np.zeros_like(w.recurrent), np.zeros_like(w.bias),
+        h.T @ d_out, float(d_out.sum()),
+    )
     dh = d_out[:, None] * w.dense[None, :]
     dc = np.zeros((n, u))
     dz = np.empty((n, 4 * u))
-    for xt, h_prev, c_prev, i, f, g_pre, g, o, c, rc in reversed(tape):
+    r_t = w.recurrent.T
+    for xt, h_prev, c_prev, gates, g_pre, g, c, rc in reversed(tape):
+        i, f, o = gates[:, :u], gates[:, u : 2 * u], gates[:, 3 * u :]
         dc = dc + dh * o * (c > 0.0)
-        dz[:, :u] = dc * g * i * (1.0 - i)
-        dz[:, u : 2 * u] = dc * c_prev * f * (1.0 - f)
+        slope = gates * (1.0 - gates)
+        dz[:, :u] = dc * g
+        dz[:, u : 2 * u] = dc * c_prev
+        dz[:, 3 * u :] = dh * rc
+        dz *= slope
         dz[:, 2 * u : 3 * u] = dc * i * (g_pre > 0.0)
-        dz[:, 3 * u :] = dh * rc * o * (1.0 - o)
-        g_kernel += (xt * dz).sum(axis=0)
-        g_recurrent += h_prev.T @ dz
-        g_bias += dz.sum(axis=0)
-        dh = dz @ w.recurrent.T
+        grads.kernel += xt.ravel() @ dz
+        grads.recurrent += h_prev.T @ dz
+        grads.bias += dz.sum(axis=0)
+        dh = dz @ r_t
         dc = dc * f
-    grads = Weights(g_kernel, g_recurrent, g_bias, g_dense, g_dense_bias)
     return loss, grads
 
 
-def _flat(w: Weights) -> list[np.ndarray]:
-    return [w.kernel, w.recurrent, w.bias, w.dense, np.array([w.dense_bias])]
+class _Flat:
+    """All weights in one vector, with :class:`Weights` views into it."""
+
+    def __init__(self, w: Weights):
+        u = w.units
+        sizes = [4 * u, 4 * u * u, 4 * u, u, 1]
+        self.vector = np.concatenate(
+            [w.kernel, w.recurrent.ravel(), w.bias, w.dense, [w.dense_bias]]
+        )
+        self.bounds = np.cumsum([0, *sizes])
+        self.units = u
+
+    def weights(self, vector: np.ndarray | None = None) -> Weights:
+        v = self.vector if vector is None else vector
+        b, u = self.bounds, self.units
+        return Weights(
+            v[b[0] : b[1]], v[b[1] : b[2]].reshape(u, 4 * u), v[b[2] : b[3]], v[b[3] : b[4]],
+            float(v[b[4]]),
+        )
+
+    def pack(self, g: Weights) -> np.ndarray:
+        return np.concatenate([g.kernel, g.recurrent.ravel(), g.bias, g.dense, [g.dense_bias]])
 
 
 def train(
@@ -148,10 +169,9 @@ def train(
     training with status 'diverged'.
     """
     rng = np.random.default_rng(seed)
-    w = initial_weights(units, rng)
-    params = _flat(w)
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
+    flat = _Flat(initial_weights(units, rng))
+    m = np.zeros_like(flat.vector)
+    v = np.zeros_like(flat.vector)
     step = 0
     losses: list[float] = []
     val_losses: list[float] = []
@@ -161,24 +181,24 @@ def train(
         batch_losses = []
         for start in range(0, n, batch_size):
             idx = order[start : start + batch_size]
-            loss, grads = loss_and_gradients(w, x_train[idx], y_train[idx])
+            loss, grads = loss_and_gradients(flat.weights(), x_train[idx], y_train[idx])
             if not np.isfinite(loss):
-                return "diverged", w, losses, val_losses
+                return "diverged", flat.weights(), losses, val_losses
             batch_losses.append(loss)
             step += 1
+            g = flat.pack(grads)
+            m = ADAM_BETA1 * m + (1 - ADAM_BETA1) * g
+            v = ADAM_BETA2 * v + (1 - ADAM_BETA2) * g * g
             lr_t = learning_rate * np.sqrt(1 - ADAM_BETA2**step) / (1 - ADAM_BETA1**step)
-            for k, gk in enumerate(_flat(grads)):
-                m[k] = ADAM_BETA1 * m[k] + (1 - ADAM_BETA1) * gk
-                v[k] = ADAM_BETA2 * v[k] + (1 - ADAM_BETA2) * gk * gk
-                params[k] -= lr_t * m[k] / (np.sqrt(v[k]) + ADAM_EPSILON)
-            w = Weights(params[0], params[1], params[2], params[3], float(params[4][0]))
+            flat.vector -= lr_t * m / (np.sqrt(v) + ADAM_EPSILON)
+        w = flat.weights()
         val = predict(w, x_val) - y_val
         val_loss = float(np.mean(val * val))
         losses.append(float(np.mean(batch_losses)))
         val_losses.append(val_loss)
         if not (np.isfinite(losses[-1]) and np.isfinite(val_loss)):
             return "diverged", w, losses, val_losses
-    return "ok", w, losses, val_losses
+    return "ok", flat.weights(), losses, val_losses
 
 
 def weights_from_row(row) -> Weights:
