@@ -42,19 +42,19 @@ def latest_bars(landed: DataFrame, count_copies: bool = False) -> DataFrame:
     """One bar per (symbol, date): the row of the latest download wins.
 
     Later downloads restate the last days of earlier ones, and some files were loaded
-    twice, so whole rows repeat. Grouping with ``max_by`` on ``source_file`` combines
-    repeated copies map-side before the shuffle, so a key with very many copies never
-    lands whole in one task. With ``count_copies`` a ``landed_rows`` column tells how
-    many landed rows stood behind each bar.
+    twice, so whole rows repeat. Rows that agree in symbol, date and source_file are
+    copies, so taking each price with its own ``max_by`` on ``source_file`` picks one
+    consistent row; and because each price is a separate aggregate, the optimizer
+    drops the ones a query does not use and the scan reads only the columns needed.
+    The grouping combines copies map-side before the shuffle, so a key with very many
+    copies never lands whole in one task. With ``count_copies`` a ``landed_rows``
+    column tells how many landed rows stood behind each bar.
     """
     cleaned = clean_bars(landed)
-    aggs = [F.max_by(F.struct(*PRICE_COLUMNS), "source_file").alias("_bar")]
+    aggs = [F.max_by(c, "source_file").alias(c) for c in PRICE_COLUMNS]
     if count_copies:
         aggs.append(F.count(F.lit(1)).alias("landed_rows"))
-    out = ["landed_rows"] if count_copies else []
-    return cleaned.groupBy("symbol", "date").agg(*aggs).select(
-        "symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in PRICE_COLUMNS], *out
-    )
+    return cleaned.groupBy("symbol", "date").agg(*aggs)
 
 
 def history_scan(
