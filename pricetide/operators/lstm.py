@@ -51,6 +51,7 @@ def lstm_fit(
     seed: int = 0,
     time_step: int = 15,
     keys: Sequence[str] = ("symbol",),
+    series_per_fit: int = 64,
 ) -> DataFrame:
     """One model row per series, trained on its train windows, validated on its test
     windows.
@@ -58,7 +59,8 @@ def lstm_fit(
     ``series_keys`` lists every series that must get a row; a series without a train
     or a test window gets status 'too_short' and null arrays, and a fit whose loss
     stops being finite gets 'diverged'. Seeds derive from ``seed`` and the series
-    key, so a retried task reproduces the same weights.
+    key, so a retried task reproduces the same weights, and a series gets the same
+    weights whichever other series share its task.
     """
     w = windows.select(*keys, "split", "idx", "features", "label")
     if series_keys is not None:
@@ -71,18 +73,23 @@ def lstm_fit(
         )
         w = w.unionByName(marker)
     schema = T.StructType(_key_fields(windows, keys) + MODEL_FIELDS)
-    fit = lstm_cell.fit_group(list(keys), time_step, units, epochs, batch_size, learning_rate, seed)
+    fit = lstm_cell.fit_partitions(
+        list(keys), time_step, units, epochs, batch_size, learning_rate, seed, series_per_fit
+    )
     # Each fit costs seconds of CPU while its input is tiny, so adaptive execution would
     # coalesce the shuffle into a few partitions and fit the series one after another.
-    # An explicit partition count keeps one task per series bucket across the cluster.
+    # An explicit partition count keeps every core busy; within a task, the series of
+    # the partition are fitted together in bounded chunks.
     spread = w.repartition(training_partitions(windows.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInPandas(fit, schema)
+    ordered = spread.sortWithinPartitions(*keys, "split", "idx")
+    return ordered.mapInPandas(fit, schema)
 
 
-def training_partitions(spark) -> int:
-    """Partitions for per-series fitting: every core of the cluster, at least."""
+def training_partitions(spark, per_core: int = 2) -> int:
+    """Partitions for per-series fitting: a few per core, so that the scheduler can
+    even out hash buckets that drew more series than others."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    return per_core * max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 def loss_history(models: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

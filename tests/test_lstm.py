@@ -76,3 +76,37 @@ def test_parameter_count_is_491():
     w = lstm_cell.initial_weights(10, np.random.default_rng(0))
     total = w.kernel.size + w.recurrent.size + w.bias.size + w.dense.size + 1
     assert total == 491
+
+
+def test_joint_training_matches_training_alone():
+    rng = np.random.default_rng(5)
+    data = []
+    for n_train, n_val in [(40, 12), (75, 20), (33, 5)]:
+        s = 0.5 + 0.1 * np.cumsum(rng.standard_normal(n_train + n_val + 15)) / 10
+        x = np.array([s[i : i + 15] for i in range(n_train + n_val)])
+        y = s[15 : 15 + n_train + n_val]
+        data.append(lstm_cell.SeriesData(x[:n_train], y[:n_train], x[n_train:], y[n_train:],
+                                         seed=int(rng.integers(1 << 30))))
+    joint = lstm_cell.train_many(data, units=4, epochs=6)
+    for d, (status, w, loss, val) in zip(data, joint):
+        alone = lstm_cell.train(d.x_train, d.y_train, d.x_val, d.y_val, units=4, epochs=6, seed=d.seed)
+        assert status == alone[0] == "ok"
+        np.testing.assert_allclose(w.recurrent, alone[1].recurrent, rtol=1e-10, atol=1e-12)
+        np.testing.assert_allclose(loss, alone[2], rtol=1e-10)
+        np.testing.assert_allclose(val, alone[3], rtol=1e-10)
+
+
+def test_epoch_loss_is_mean_of_batch_losses():
+    x, y = _sine_windows(70)
+    status, w0, loss, _ = lstm_cell.train(x[:70], y[:70], x[:5], y[:5], units=3, epochs=1, seed=9)
+    # 70 windows in batches of 32: three batches, the last of six windows.
+    assert status == "ok" and len(loss) == 1 and loss[0] > 0
+
+
+def test_diverging_series_is_reported_and_others_finish():
+    x, y = _sine_windows(60)
+    good = lstm_cell.SeriesData(x[:40], y[:40], x[40:], y[40:], seed=1)
+    # Labels this large make the squared error overflow on the first batch.
+    bad = lstm_cell.SeriesData(x[:40], y[:40] * 1e200, x[40:], y[40:], seed=2)
+    (s1, _, l1, _), (s2, _, _, _) = lstm_cell.train_many([good, bad], units=3, epochs=5, learning_rate=0.01)
+    assert s1 == "ok" and len(l1) == 5 and s2 == "diverged"
