@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.dates import utc_timestamp
 from pricetide.schemas import HOURLY_MEASURES, SNAPSHOT_MEASURES, SNAPSHOT_PAYLOAD_SCHEMA
 
 OK = "ok"
@@ -52,14 +53,6 @@ def snapshot_status(parsed: Column, value: Column) -> Column:
     )
 
 
-def utc_timestamp(text: Column) -> Column:
-    """ISO-8601 text as a UTC timestamp: 'T' or a space, optional time, optional 'Z' or
-    offset (converted to UTC); fractions beyond microseconds are truncated and
-    unparsable text gives null. Needs the session time zone to be UTC for zone-less
-    text."""
-    return F.try_to_timestamp(text)
-
-
 def with_snapshot_payload(messages: DataFrame) -> DataFrame:
     """Adds the parsed response ``_snap`` and its ``status``."""
     parsed = messages.withColumn("_snap", parse_snapshot_payload(F.col("value")))

@@ -6,6 +6,8 @@ file with a drifted column type fails loudly or is cast, never silently re-typed
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The six numeric fields of a daily bar, in table order.
@@ -135,3 +137,22 @@ TOPIC_RECORD_SCHEMA = T.StructType(
         T.StructField("timestamp", T.TimestampType()),
     ]
 )
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` under ``schema``: declared column order and types, absent columns null.
+
+    Values that do not convert become null instead of failing, and columns the schema
+    does not declare are dropped.
+    """
+    present = set(df.columns)
+    return df.select(
+        *[
+            (
+                F.col(f.name).try_cast(f.dataType)
+                if f.name in present
+                else F.lit(None).cast(f.dataType)
+            ).alias(f.name)
+            for f in schema.fields
+        ]
+    )

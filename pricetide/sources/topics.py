@@ -91,6 +91,11 @@ def read_topic(
     return reader.load(folder)
 
 
+def message_payload(records: DataFrame, id_col: str = "msg_id") -> DataFrame:
+    """The payload of each record as UTF-8 text, the record metadata dropped."""
+    return records.select(id_col, F.col("value").cast("string").alias("value"))
+
+
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Archive-layout records in the Kafka record layout, values unchanged."""
     key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None).cast("string")

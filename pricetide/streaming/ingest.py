@@ -14,12 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions import bar_payloads, snapshot_payloads
-from pricetide.schemas import (
-    BAR_SCHEMA,
-    SNAPSHOT_MESSAGE_SCHEMA,
-    SNAPSHOT_RECORD_SCHEMA,
-    TOPIC_RECORD_SCHEMA,
-)
+from pricetide.schemas import BAR_SCHEMA, SNAPSHOT_MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
 from pricetide.sources.topics import Topic, kafka_records, read_topic
 from pricetide.streaming.sinks import fan_out, microbatch_sink
 
@@ -50,6 +45,23 @@ def _quarantined(batch: DataFrame) -> DataFrame:
     return bad.select("msg_id", "value", F.col("status").alias("reason"))
 
 
+def _checked(writer, on_error: str):
+    """``on_error='fail'`` stops the stream at the first batch holding a bad message,
+    as a consumer without quarantine would; 'quarantine' (the default) writes on."""
+    if on_error == "quarantine":
+        return writer
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        bad = batch.where(F.col("status") != "ok").select("msg_id", "status").limit(1).collect()
+        if bad:
+            raise ValueError(f"message {bad[0].msg_id} is {bad[0].status} (batch {batch_id})")
+        writer(batch, batch_id)
+
+    return write
+
+
 def bar_ingest_stream(
     spark: SparkSession,
     source: Topic,
@@ -58,11 +70,12 @@ def bar_ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Decodes every bar message into ``bars_table``; bad ones go to ``quarantine_table``."""
     stream = decoded_bar_stream(spark, source, max_files_per_trigger)
     writer = fan_out({"bars": (_decoded_bars, bars_table), "quarantine": (_quarantined, quarantine_table)})
-    return microbatch_sink(stream, writer, checkpoint, trigger, name=None)
+    return microbatch_sink(stream, _checked(writer, on_error), checkpoint, trigger)
 
 
 def bar_microbatch_sink(
@@ -91,6 +104,7 @@ def snapshot_ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Flattens every snapshot response into ``snapshots_table``; bad ones are quarantined."""
     messages = read_topic(
@@ -101,7 +115,7 @@ def snapshot_ingest_stream(
     writer = fan_out(
         {"snapshots": (_snapshot_records, snapshots_table), "quarantine": (_quarantined, quarantine_table)}
     )
-    return microbatch_sink(stream, writer, checkpoint, trigger)
+    return microbatch_sink(stream, _checked(writer, on_error), checkpoint, trigger)
 
 
 def topic_subscribe(
@@ -133,8 +147,3 @@ def read_landed_records(spark: SparkSession, table: str) -> DataFrame:
     """The records a subscription landed, in the Kafka record layout."""
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table)
 
-
-__all__ = [
-    "BAR_RECORD_SCHEMA", "QUARANTINE_SCHEMA", "SNAPSHOT_RECORD_SCHEMA", "bar_ingest_stream",
-    "bar_microbatch_sink", "snapshot_ingest_stream", "topic_subscribe", "read_landed_records",
-]

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions import snapshot_payloads
+from pricetide.functions.dates import utc_timestamp
 from pricetide.operators.dashboard import rolling_zscore
 from pricetide.schemas import SNAPSHOT_MESSAGE_SCHEMA
 from pricetide.sources.topics import Topic, read_topic
@@ -59,7 +60,7 @@ def snapshot_prices(messages: DataFrame) -> DataFrame:
     )
     rec = parsed.select(
         F.col("_snap.data.Asset.id").alias("id"),
-        snapshot_payloads.utc_timestamp(F.col("_snap.status.timestamp")).alias("timestamp"),
+        utc_timestamp(F.col("_snap.status.timestamp")).alias("timestamp"),
         F.nanvl(F.col("_snap.data.market_data.price_usd"), F.lit(None).cast("double")).alias("price_usd"),
     )
     return rec.where(F.col("price_usd").isNotNull() & F.col("timestamp").isNotNull())

@@ -137,3 +137,21 @@ def test_backfill_messages_are_sorted_within_partitions(spark):
         assert keys == sorted(keys)
         for r in part:
             assert home.setdefault(r.symbol, i) == i
+
+
+def test_fail_mode_stops_on_a_bad_message(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = streams.bar_topic(tables_dir("sf0.01"))
+    q = ingest.bar_ingest_stream(spark, topic, f"{out}/b", f"{out}/q", f"{out}/ck", on_error="fail")
+    with pytest.raises(Exception):
+        run_to_completion(q)
+
+
+def test_conform_orders_types_and_fills(spark):
+    from pricetide.schemas import BAR_SCHEMA, conform
+
+    df = spark.createDataFrame([("2022-01-02", "A", "1.5", "x")], "date string, symbol string, open string, junk string")
+    out = conform(df, BAR_SCHEMA)
+    assert out.columns == [f.name for f in BAR_SCHEMA.fields]
+    r = out.collect()[0]
+    assert str(r.date) == "2022-01-02" and r.open == 1.5 and r.close is None
