@@ -26,7 +26,7 @@ from pricetide.functions.dates import utc_timestamp
 from pricetide.operators.dashboard import rolling_zscore
 from pricetide.schemas import SNAPSHOT_MESSAGE_SCHEMA
 from pricetide.sources.topics import Topic, read_topic
-from pricetide.streaming.sinks import batch_folder, microbatch_sink, read_batched_table, write_batch
+from pricetide.streaming.sinks import batch_folder, microbatch_sink, write_batch
 
 PRICE_SCHEMA = T.StructType(
     [
@@ -105,30 +105,112 @@ def live_price_buckets(
     )
 
 
+FIRST_DAY_SCHEMA = T.StructType(
+    [T.StructField("id", T.StringType()), T.StructField("first_day", T.DateType())]
+)
+
+
+def _history(spark: SparkSession, prices_table: str) -> DataFrame:
+    """Every batch of the price history, with its ``day`` partition column."""
+    full = T.StructType(
+        PRICE_SCHEMA.fields
+        + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+    )
+    return spark.read.schema(full).parquet(prices_table)
+
+
+def _latest_before(rows: DataFrame, lookback: int) -> DataFrame:
+    """Per asset, the ``lookback`` latest rows before its ``_t0``."""
+    latest_first = Window.partitionBy("id").orderBy(F.col("timestamp").desc())
+    before = rows.where(F.col("timestamp") < F.col("_t0"))
+    return before.withColumn("_r", F.row_number().over(latest_first)).where(
+        F.col("_r") <= lookback
+    ).drop("_r")
+
+
 def rescore_batch(
     spark: SparkSession,
     prices_table: str,
     scores_table: str,
+    first_days_table: str,
     batch_id: int,
     lookback: int = 30,
     threshold: float = 3.0,
+    context_days: int = 7,
 ) -> None:
-    """Rescores the assets touched by batch ``batch_id`` (already in ``prices_table``)."""
-    new = spark.read.schema(PRICE_SCHEMA).parquet(batch_folder(prices_table, batch_id))
+    """Rescores the assets touched by batch ``batch_id`` (already in ``prices_table``).
+
+    Every row of a touched asset from the batch's earliest new timestamp ``t0`` on
+    is scored again, with the ``lookback`` rows before ``t0`` as context. The search
+    reads only day partitions from ``context_days`` before the earliest new day; an
+    asset that finds fewer context rows there, and whose first day lies further back,
+    is looked up again over the older days, so the result stays exact.
+    """
+    history = _history(spark, prices_table).drop("batch_id")
+    new = _history(spark, prices_table).where(F.col("batch_id") == batch_id)
     starts = new.groupBy("id").agg(F.min("timestamp").alias("_t0"))
-    history = read_batched_table(spark, prices_table, PRICE_SCHEMA).join(starts, "id")
-    before = history.where(F.col("timestamp") < F.col("_t0"))
-    latest_first = Window.partitionBy("id").orderBy(F.col("timestamp").desc())
-    context = before.withColumn("_r", F.row_number().over(latest_first)).where(
-        F.col("_r") <= lookback
-    ).drop("_r")
-    affected = history.where(F.col("timestamp") >= F.col("_t0"))
+    bounds = starts.agg(F.to_date(F.min("_t0")).alias("lo")).first()
+    if bounds is None or bounds.lo is None:
+        return
+    lo = F.date_sub(F.lit(bounds.lo), context_days)
+    recent = history.where(F.col("day") >= lo).join(starts, "id").drop("day")
+    context = _latest_before(recent, lookback)
+    first_days = read_latest_first_days(spark, first_days_table)
+    found = context.groupBy("id").agg(F.count(F.lit(1)).alias("_found"))
+    short = (
+        starts.join(found, "id", "left")
+        .join(first_days, "id", "left")
+        .where(
+            (F.coalesce(F.col("_found"), F.lit(0)) < lookback)
+            & (F.col("first_day") < lo)
+        )
+        .select("id", "_t0")
+    )
+    if short.limit(1).count():
+        older = history.where(F.col("day") < lo).join(short, "id").drop("day")
+        context = _latest_before(context.unionByName(_latest_before(older, lookback)), lookback)
+    affected = recent.where(F.col("timestamp") >= F.col("_t0"))
     scored = rolling_zscore(
         context.unionByName(affected), "price_usd", "timestamp", ["id"], lookback, threshold
     ).where(F.col("timestamp") >= F.col("_t0"))
     write_batch(scored.select(*SCORE_SCHEMA.fieldNames()), scores_table, batch_id)
 
 
+def read_latest_first_days(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
+    """Each asset's earliest day in the price history (as of batches before
+    ``before_batch``, when given)."""
+    full = T.StructType(FIRST_DAY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    if _exists(spark, table):
+        rows = spark.read.schema(full).parquet(table)
+    else:
+        rows = spark.createDataFrame([], full)
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < before_batch)
+    return rows.groupBy("id").agg(F.min("first_day").alias("first_day"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def record_first_days(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
+    """Writes the assets whose earliest day this batch moves back (or introduces).
+
+    Only new assets and late rows older than an asset's first day add rows, so the
+    table stays about one row per asset.
+    """
+    earliest = batch.groupBy("id").agg(F.to_date(F.min("timestamp")).alias("first_day"))
+    known = read_latest_first_days(spark, table, before_batch=batch_id).withColumnRenamed(
+        "first_day", "_known"
+    )
+    moved = earliest.join(known, "id", "left").where(
+        F.col("_known").isNull() | (F.col("first_day") < F.col("_known"))
+    ).select("id", "first_day")
+    write_batch(moved, table, batch_id)
+
+
 def live_price_anomalies(
     spark: SparkSession,
     source: Topic,
@@ -139,16 +221,28 @@ def live_price_anomalies(
     threshold: float = 3.0,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    context_days: int = 7,
 ) -> StreamingQuery:
-    """Maintains z-score anomaly flags of every snapshot price into ``scores_table``."""
+    """Maintains z-score anomaly flags of every snapshot price into ``scores_table``.
+
+    New prices are appended to ``prices_table`` partitioned by day; a small table of
+    each asset's first day sits beside it (``<prices_table>_first_days``).
+    """
     messages = read_topic(
         spark, source, streaming=True, schema=SNAPSHOT_MESSAGE_SCHEMA,
         max_files_per_trigger=max_files_per_trigger,
     )
     unique = snapshot_prices(messages).dropDuplicates(["id", "timestamp"])
+    first_days = prices_table.rstrip("/") + "_first_days"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*PRICE_SCHEMA.fieldNames()), prices_table, batch_id)
-        rescore_batch(spark, prices_table, scores_table, batch_id, lookback, threshold)
+        rows = batch.select(*PRICE_SCHEMA.fieldNames()).withColumn("day", F.to_date("timestamp"))
+        rows.sortWithinPartitions("day", "id").write.mode("overwrite").partitionBy("day").parquet(
+            batch_folder(prices_table, batch_id)
+        )
+        rescore_batch(
+            spark, prices_table, scores_table, first_days, batch_id, lookback, threshold, context_days
+        )
+        record_first_days(spark, batch, first_days, batch_id)
 
     return microbatch_sink(unique, write, checkpoint, trigger)
