@@ -107,3 +107,24 @@ def trend_forecast(
         (prediction - 2 * F.col("_s")).alias("lower"),
         (prediction + 2 * F.col("_s")).alias("upper"),
     )
+
+
+def forecast_backtest(
+    forecast: DataFrame, actual: DataFrame, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Each forecast step next to the close that later arrived for its date.
+
+    ``forecast`` holds ``step``, ``date``, ``prediction``, ``lower`` and ``upper``;
+    ``actual`` holds ``date`` and ``close``. Steps without an arrived close are left
+    out. ``error`` is actual minus prediction, and ``inside_band`` tells whether the
+    actual close fell within the band.
+    """
+    arrived = actual.where(F.col("close").isNotNull()).select(
+        *keys, "date", F.col("close").alias("actual_close")
+    )
+    both = forecast.join(arrived, [*keys, "date"], "inner")
+    return both.select(
+        *keys, "step", "date", "prediction", "lower", "upper", "actual_close",
+        (F.col("actual_close") - F.col("prediction")).alias("error"),
+        F.col("actual_close").between(F.col("lower"), F.col("upper")).alias("inside_band"),
+    )

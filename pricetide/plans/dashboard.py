@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.functions import bar_payloads
 from pricetide.operators import dashboard
-from pricetide.plans.tables import bars, with_bars
+from pricetide.plans.messages import BAR_PAYLOAD_SQL
+from pricetide.plans.tables import bar_messages, bars, with_bars
 
 
 def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +43,8 @@ def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.trend_forecast(bars(spark, tables_dir))
 
 
-TREND_FORECAST_SQL = with_bars(
-    """
+# The trend fit and its 14 steps, as CTEs ending in ``trend``.
+TREND_SQL = """
 recent AS (
   SELECT * FROM (
     SELECT symbol, date, close,
@@ -66,8 +68,37 @@ steps AS (
   SELECT symbol, CAST(k AS INTEGER) AS step, CAST(last + CAST(k AS INTEGER) AS DATE) AS date,
          a + b * CAST((last + CAST(k AS INTEGER)) - start AS DOUBLE) AS prediction, s
   FROM fit CROSS JOIN range(1, 15) AS g(k)
+),
+trend AS (
+  SELECT symbol, step, date, prediction, prediction - 2 * s AS lower, prediction + 2 * s AS upper
+  FROM steps
+)
+"""
+
+TREND_FORECAST_SQL = with_bars(TREND_SQL + "SELECT * FROM trend")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 14-day trend forecast from the landed history, scored against the closes
+    that the bar feed later delivered for the forecast days."""
+    forecast = dashboard.trend_forecast(bars(spark, tables_dir))
+    arrived = bar_payloads.latest_feed_bars(bar_messages(spark, tables_dir))
+    return dashboard.forecast_backtest(forecast, arrived)
+
+
+FORECAST_BACKTEST_SQL = with_bars(
+    TREND_SQL + ",\n" + BAR_PAYLOAD_SQL.strip()
+    + """,
+arrived AS (
+  SELECT symbol, date, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date
+                                 ORDER BY published_at DESC, kafka_partition DESC,
+                                          kafka_offset DESC) AS rn
+    FROM bp WHERE status = 'ok' AND date IS NOT NULL)
+  WHERE rn = 1 AND close IS NOT NULL
 )
-SELECT symbol, step, date, prediction, prediction - 2 * s AS lower, prediction + 2 * s AS upper
-FROM steps
+SELECT t.symbol, t.step, t.date, t.prediction, t.lower, t.upper, a.close AS actual_close,
+       a.close - t.prediction AS error, a.close BETWEEN t.lower AND t.upper AS inside_band
+FROM trend t JOIN arrived a USING (symbol, date)
 """
 )
