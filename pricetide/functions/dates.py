@@ -6,12 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# A trailing 'Z' or a numeric offset such as +05:30 or -0400.
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+
 def utc_timestamp(text: Column) -> Column:
     """ISO-8601 text as a timestamp: 'T' or a space, optional time, optional 'Z' or
     offset (converted to UTC); fractions beyond microseconds are truncated and
-    unparsable text gives null. Zone-less text is read in the session time zone,
-    which the jobs expect to be UTC."""
-    return F.try_to_timestamp(text)
+    unparsable text gives null. Text without a zone is read as UTC, whatever the
+    session time zone."""
+    t = F.trim(text)
+    zoned = (
+        F.when(t.rlike(_HAS_ZONE), t)
+        .when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(t, F.lit("Z")))
+    )
+    return F.try_to_timestamp(zoned)
+
+
+def utc_date(ts: Column) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def calendar_date(text: Column) -> Column:
@@ -22,4 +37,4 @@ def calendar_date(text: Column) -> Column:
 def parse_dates(df: DataFrame, col: str, ts_col: str = "ts", day_col: str = "day") -> DataFrame:
     """Adds the UTC timestamp of text column ``col`` and its calendar day."""
     ts = utc_timestamp(F.col(col))
-    return df.withColumns({ts_col: ts, day_col: F.to_date(ts)})
+    return df.withColumns({ts_col: ts, day_col: utc_date(ts)})

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions import snapshot_payloads
-from pricetide.functions.dates import utc_timestamp
+from pricetide.functions.dates import utc_date, utc_timestamp
 from pricetide.operators.dashboard import rolling_zscore
 from pricetide.schemas import SNAPSHOT_MESSAGE_SCHEMA
 from pricetide.sources.topics import Topic, read_topic
@@ -149,7 +149,7 @@ def rescore_batch(
     history = _history(spark, prices_table).drop("batch_id")
     new = _history(spark, prices_table).where(F.col("batch_id") == batch_id)
     starts = new.groupBy("id").agg(F.min("timestamp").alias("_t0"))
-    bounds = starts.agg(F.to_date(F.min("_t0")).alias("lo")).first()
+    bounds = starts.agg(utc_date(F.min("_t0")).alias("lo")).first()
     if bounds is None or bounds.lo is None:
         return
     lo = F.date_sub(F.lit(bounds.lo), context_days)
@@ -201,7 +201,7 @@ def record_first_days(spark: SparkSession, batch: DataFrame, table: str, batch_i
     Only new assets and late rows older than an asset's first day add rows, so the
     table stays about one row per asset.
     """
-    earliest = batch.groupBy("id").agg(F.to_date(F.min("timestamp")).alias("first_day"))
+    earliest = batch.groupBy("id").agg(utc_date(F.min("timestamp")).alias("first_day"))
     known = read_latest_first_days(spark, table, before_batch=batch_id).withColumnRenamed(
         "first_day", "_known"
     )
@@ -236,7 +236,7 @@ def live_price_anomalies(
     first_days = prices_table.rstrip("/") + "_first_days"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*PRICE_SCHEMA.fieldNames()).withColumn("day", F.to_date("timestamp"))
+        rows = batch.select(*PRICE_SCHEMA.fieldNames()).withColumn("day", utc_date(F.col("timestamp")))
         rows.sortWithinPartitions("day", "id").write.mode("overwrite").partitionBy("day").parquet(
             batch_folder(prices_table, batch_id)
         )

@@ -104,3 +104,22 @@ def test_snapshot_flatten_sample(spark):
     assert hourly.percent_change_usd_last_1_hour == 0.1
     reasons = [r.reason for r in snapshot_payloads.snapshot_quarantine(df).orderBy("msg_id").collect()]
     assert reasons == ["missing_field", "error_response", "malformed"]
+
+
+def test_zone_less_text_is_read_as_utc_in_any_session_zone(spark):
+    from pricetide.functions import dates
+
+    df = spark.createDataFrame(
+        [("2022-10-18",), ("2022-10-18 00:00:00",), ("2022-10-18T05:00:00+05:30",),
+         ("2023-01-15T10:02:56.095703999Z",), ("garbage",)], "raw string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = dates.parse_dates(df, "raw").select(
+            F.unix_micros("ts").alias("us"), F.col("day").cast("string").alias("day")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    day0 = 1666051200 * 1_000_000  # 2022-10-18T00:00:00Z
+    assert [r.us for r in rows[:3]] == [day0, day0, day0 - 1_800_000_000]
+    assert rows[3].us % 1_000_000 == 95703 and rows[4].us is None
+    assert [r.day for r in rows[:3]] == ["2022-10-18", "2022-10-18", "2022-10-17"]
