@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions import scaling
+from pricetide.functions import bar_payloads, scaling
 from pricetide.operators import forecast_views, lstm, metrics, windows
 from pricetide.plans.modelling import modelling_series, write_training_tables
-from pricetide.plans.tables import write_table
+from pricetide.plans.tables import bar_messages, write_table
 from pricetide.workspace import run_folder
 
 MODEL_COLUMNS = [
@@ -82,3 +82,18 @@ def lstm_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole forecasting job; returns the seven-day forecast in price units."""
     t = run_forecast_pipeline(spark, tables_dir, run_folder(spark, "lstm_forecast_job"))
     return t["forecast"].select("symbol", "step", "date", "predicted_close")
+
+
+def lstm_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-day LSTM forecast from the landed history next to the closes that the
+    bar feed later delivered for those days; the whole pipeline's tables are written."""
+    t = run_forecast_pipeline(spark, tables_dir, run_folder(spark, "lstm_backtest"))
+    arrived = bar_payloads.latest_feed_bars(bar_messages(spark, tables_dir)).where(
+        F.col("close").isNotNull()
+    )
+    both = t["forecast"].join(arrived.select("symbol", "date", "close"), ["symbol", "date"], "inner")
+    return both.select(
+        "symbol", "step", "date", "predicted_close",
+        F.col("close").alias("actual_close"),
+        (F.col("close") - F.col("predicted_close")).alias("error"),
+    )

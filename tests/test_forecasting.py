@@ -85,3 +85,20 @@ def test_training_does_not_depend_on_partitioning(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k], rel=1e-9)
+
+
+def test_held_out_accuracy_beats_the_mean(spark):
+    # Full training (10 units, 200 epochs): the test split is never seen by the fit.
+    folder = run_folder(spark, "test_held_out")
+    t = forecasting.run_forecast_pipeline(spark, tables_dir("sf0.01"), folder)
+    # R² over a handful of windows says little, so only well-sized hold-outs are judged.
+    rows = t["metrics"].where("split = 'test' AND n >= 30").collect()
+    assert len(rows) >= 2
+    for r in rows:
+        assert r.r2 > 0.3, (r.symbol, r.r2)
+
+
+def test_lstm_backtest_scores_arrived_days(spark):
+    out = forecasting.lstm_backtest(spark, tables_dir("sf0.01")).collect()
+    assert out and all(1 <= r.step <= 7 and math.isfinite(r.error) for r in out)
+    assert all(r.date > dt.date(2023, 1, 9) for r in out)
