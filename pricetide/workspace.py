@@ -18,6 +18,9 @@ _log = logging.getLogger(__name__)
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Private folders of local sessions that name no shared folder, one per context.
+_local_roots: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session."""
@@ -30,9 +33,11 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; jobs on a cluster need a shared folder"
             )
-        root = tempfile.mkdtemp(prefix="pricetide-")
-        _log.warning("%s unset on a local session; using %s", CHECKPOINT_CONF, root)
-        spark.conf.set(CHECKPOINT_CONF, root)
+        app = spark.sparkContext.applicationId
+        if app not in _local_roots:
+            _local_roots[app] = tempfile.mkdtemp(prefix="pricetide-")
+            _log.warning("%s unset on a local session; using %s", CHECKPOINT_CONF, _local_roots[app])
+        root = _local_roots[app]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

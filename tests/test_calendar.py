@@ -52,3 +52,20 @@ def test_month_reindex_keeps_twelve_rows(spark):
     monthly = spark.createDataFrame([("A", 2020, 3, 7)], "symbol string, year int, month int, days bigint")
     out = calendar.month_reindex(monthly, ["symbol", "year"]).orderBy("month").collect()
     assert len(out) == 12 and out[2].days == 7 and out[0].days is None
+
+
+def test_local_session_without_shared_folder_gets_a_private_one(spark, monkeypatch):
+    from pricetide import workspace
+
+    real_get = spark.conf.get
+
+    def without_checkpoint_dir(key, *default):
+        if key == workspace.CHECKPOINT_CONF:
+            return None
+        return real_get(key, *default)
+
+    monkeypatch.setattr(spark.conf, "get", without_checkpoint_dir)
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: type("C", (), {"get": lambda self, k, d=None: d})())
+    first, second = workspace.shared_root(spark), workspace.shared_root(spark)
+    assert first == second and first.startswith("/tmp/")
+    assert workspace.run_folder(spark, "x") != workspace.run_folder(spark, "x")
