@@ -93,3 +93,21 @@ def series_tail(
     """The ``n`` latest rows of each series, rank 1 being the latest."""
     rank = F.row_number().over(_series_window(keys, order, descending=True))
     return df.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
+
+
+def series_gaps(df: DataFrame, keys: Sequence[str] = ("symbol",), date_col: str = "date") -> DataFrame:
+    """Calendar gaps inside each daily series: first and last missing day and their count.
+
+    Windows over a series count rows, not days, so a gap silently joins the days on
+    either side of it; this lists where that happens.
+    """
+    d = F.col(date_col)
+    previous = F.lag(d).over(Window.partitionBy(*keys).orderBy(d))
+    steps = df.select(*keys, d.alias("_d"), previous.alias("_prev"))
+    gaps = steps.where(F.datediff("_d", "_prev") > 1)
+    return gaps.select(
+        *keys,
+        F.date_add("_prev", 1).alias("gap_start"),
+        F.date_sub("_d", 1).alias("gap_end"),
+        (F.datediff("_d", "_prev") - 1).cast("int").alias("missing_days"),
+    )

@@ -106,6 +106,23 @@ WHERE rank <= 5
 )
 
 
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing calendar days inside each symbol's history."""
+    return series.series_gaps(bars(spark, tables_dir).select("symbol", "date"))
+
+
+SERIES_GAPS_SQL = with_bars(
+    """
+steps AS (
+  SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev FROM bars
+)
+SELECT symbol, CAST(prev + 1 AS DATE) AS gap_start, CAST(date - 1 AS DATE) AS gap_end,
+       CAST(date - prev - 1 AS INTEGER) AS missing_days
+FROM steps WHERE date - prev > 1
+"""
+)
+
+
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the landed bar table."""
     return profile.table_shape(landed_bars(spark, tables_dir))

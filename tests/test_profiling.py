@@ -21,6 +21,7 @@ CASES = [
     (profiling.null_audit, profiling.NULL_AUDIT_SQL, ["symbol"]),
     (profiling.date_span, profiling.DATE_SPAN_SQL, ["symbol"]),
     (profiling.series_profile, profiling.SERIES_PROFILE_SQL, ["symbol"]),
+    (profiling.series_gaps, profiling.SERIES_GAPS_SQL, ["symbol", "gap_start"]),
 ]
 
 
@@ -85,3 +86,10 @@ def test_history_scan_pushes_filters_to_scan(spark):
     assert "GreaterThanOrEqual(date,2022-01-01)" in plan and "LessThan(date,2022-02-01)" in plan
     rows = df.collect()
     assert rows and {r.symbol for r in rows} <= {"OKBCA-USD", "KZDBA-USD"}
+
+
+def test_series_gaps_example(spark):
+    days = [1, 2, 5, 6, 10]
+    df = spark.createDataFrame([("A", dt.date(2022, 1, d)) for d in days], "symbol string, date date")
+    got = [(r.gap_start.day, r.gap_end.day, r.missing_days) for r in series.series_gaps(df).orderBy("gap_start").collect()]
+    assert got == [(3, 4, 2), (7, 9, 3)]
