@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions import bar_payloads
+from pricetide.functions import bar_payloads, snapshot_payloads
 from pricetide.plans.messages import BAR_DECODE_SQL, BAR_PAYLOAD_SQL, SNAPSHOT_HISTORY_LOAD_SQL
 from pricetide.plans.messages import SNAPSHOT_PAYLOAD_SQL
 from pricetide.plans.tables import bar_messages, bars, snapshot_messages, table_path, with_bars
@@ -221,3 +221,42 @@ scored AS (
 SELECT id, "timestamp", price_usd, z, coalesce(abs(z) > 3.0, false) AS is_anomaly FROM scored
 """
 )
+
+
+def snapshot_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low, close and 24-hour volume per asset from the snapshots,
+    each resent (asset, poll time) pair counted once."""
+    records = scan_snapshots(spark, table_path(tables_dir, "snapshot_messages"))
+    flat = snapshot_payloads.snapshot_flatten(records)
+    unique = flat.groupBy("id", "timestamp").agg(
+        F.min_by(F.struct("price_usd", "volume_last_24_hours"), "msg_id").alias("_s")
+    ).select("id", "timestamp", "_s.price_usd", "_s.volume_last_24_hours")
+    return live.daily_bars(unique)
+
+
+SNAPSHOT_DAILY_BARS_SQL = (
+    "WITH " + SNAPSHOT_PAYLOAD_SQL.strip()
+    + """,
+rec AS (
+  SELECT msg_id, json_extract_string(doc, '$.data.Asset.id') AS id,
+         timezone('UTC', try_cast(json_extract_string(doc, '$.status.timestamp') AS TIMESTAMPTZ))
+           AS ts,
+         CASE WHEN json_type(doc, '$.data.market_data.price_usd') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN try_cast(json_extract_string(doc, '$.data.market_data.price_usd') AS DOUBLE) END
+           AS price_usd,
+         CASE WHEN json_type(doc, '$.data.market_data.volume_last_24_hours') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN try_cast(json_extract_string(doc, '$.data.market_data.volume_last_24_hours') AS DOUBLE) END
+           AS volume
+  FROM sp WHERE status = 'ok'
+),
+uniq AS (
+  SELECT id, ts, arg_min(price_usd, msg_id) AS price_usd, arg_min(volume, msg_id) AS volume
+  FROM rec GROUP BY id, ts
+)
+SELECT id, CAST(ts AS DATE) AS date, arg_min(price_usd, ts) AS open, max(price_usd) AS high,
+       min(price_usd) AS low, arg_max(price_usd, ts) AS close,
+       arg_max(volume, ts) FILTER (WHERE volume IS NOT NULL) AS volume, count(*) AS snapshots
+FROM uniq WHERE price_usd IS NOT NULL AND ts IS NOT NULL
+GROUP BY ALL
+"""
+)

@@ -66,6 +66,27 @@ def snapshot_prices(messages: DataFrame) -> DataFrame:
     return rec.where(F.col("price_usd").isNotNull() & F.col("timestamp").isNotNull())
 
 
+def daily_bars(snapshots: DataFrame) -> DataFrame:
+    """Daily bars per asset from snapshot records (UTC days).
+
+    ``snapshots`` holds ``id``, ``timestamp``, ``price_usd`` and
+    ``volume_last_24_hours``, one row per distinct (id, timestamp). Open and close are
+    the first and last USD price of the day, high and low its extremes, and volume
+    the 24-hour volume at the day's last snapshot that reports one.
+    """
+    p, t = F.col("price_usd"), F.col("timestamp")
+    v = F.col("volume_last_24_hours")
+    priced = snapshots.where(p.isNotNull() & t.isNotNull())
+    return priced.groupBy("id", utc_date(t).alias("date")).agg(
+        F.min_by(p, t).alias("open"),
+        F.max(p).alias("high"),
+        F.min(p).alias("low"),
+        F.max_by(p, t).alias("close"),
+        F.max_by(v, F.when(v.isNotNull(), t)).alias("volume"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+
+
 def price_buckets(prices: DataFrame, interval: str = "1 hour") -> DataFrame:
     """Count, mean, min, max, first and last price per asset and time bucket.
 

@@ -25,6 +25,7 @@ CASES = [
     (streams.index_rebuild, streams.INDEX_REBUILD_SQL, ["symbol", "date"]),
     (streams.live_price_buckets, streams.LIVE_PRICE_BUCKETS_SQL, ["id", "bucket_start"]),
     (streams.live_price_anomalies, streams.LIVE_PRICE_ANOMALIES_SQL, ["id", "timestamp"]),
+    (streams.snapshot_daily_bars, streams.SNAPSHOT_DAILY_BARS_SQL, ["id", "date"]),
 ]
 
 
