@@ -29,8 +29,9 @@ def index_append(
 ) -> None:
     """Appends records under the declared schema; no document id, so repeats stay.
 
-    ``DataFrame.to`` orders the columns as declared and casts each to its declared
-    type, failing on a column that cannot be converted.
+    ``DataFrame.to`` orders the columns as declared, fills none in, and widens a
+    column only when that is safe (an integer to a double); any other type mismatch,
+    such as a date held as text, fails the write instead of landing mistyped rows.
     """
     _writer(df.to(schema), fmt, options).mode("append").save(target)
 

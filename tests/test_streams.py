@@ -171,3 +171,28 @@ def test_conform_orders_types_and_fills(spark):
     assert out.columns == [f.name for f in BAR_SCHEMA.fields]
     r = out.collect()[0]
     assert str(r.date) == "2022-01-02" and r.open == 1.5 and r.close is None
+
+
+def test_rebuild_replaces_older_rows_and_append_enforces_types(spark):
+    from pricetide.sources import serving
+
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "serving")
+    import datetime as dt
+
+    mistyped = spark.createDataFrame([("OLD", "2020-01-01")], "symbol string, date string")
+    with pytest.raises(Exception, match="DATE"):
+        serving.index_append(mistyped, target)
+    old = spark.createDataFrame(
+        [("OLD", dt.date(2020, 1, 1), 1, 2, 0, 1, 1, 5)],
+        "symbol string, date date, open int, high int, low int, close int, adj_close int, volume int",
+    )
+    serving.index_append(old, target)
+    got = serving.read_serving(spark, target).collect()
+    assert got[0].symbol == "OLD" and got[0].close == 1.0 and isinstance(got[0].close, float)
+    new = messages.bars(spark, tables_dir("sf0.001"))
+    serving.index_rebuild(new, target)
+    rebuilt = serving.read_serving(spark, target)
+    assert rebuilt.where("symbol = 'OLD'").count() == 0
+    assert rebuilt.count() == new.count()
+    serving.index_append(new.limit(3), target)
+    assert serving.read_serving(spark, target).count() == new.count() + 3
