@@ -42,15 +42,15 @@ def simhash(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Columns ``doc_id, fingerprint`` (a signed long), one row per row of ``docs``."""
+def fingerprint(text: str, shingle_words: int) -> Column:
+    """The SimHash of a text column as a signed long."""
 
     @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
+    def compute(texts: pd.Series) -> pd.Series:
         values = np.fromiter((simhash(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(values.view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return compute(text)
 
 
 def segment_counts(bits: Column) -> Column:
@@ -146,6 +146,17 @@ def near_links(prints: DataFrame, max_distance: int, free_groups: int = 3) -> Da
             .mapInPandas(link, "a long, b long").distinct())
 
 
+def _placed(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint, and each distinct fingerprint's smallest id and group."""
+    prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
+    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
+    named = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    return prints, placed.join(named, "root").select("fingerprint", "component_id")
+
+
 def group_by_simhash(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Near-identical documents grouped by the bits in which their fingerprints differ.
 
@@ -155,17 +166,26 @@ def group_by_simhash(docs: DataFrame, shingle_words: int = 3, max_distance: int
     fingerprint zero and link like any other. A null ``doc_id`` keeps its row and never
     names a component unless the whole component has no id. Other columns are not read.
     """
-    prints = stored(fingerprints(docs, shingle_words), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_distance))
-    placed = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
-    named = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    component = placed.join(named, "root").select("fingerprint", "component_id")
+    prints, component = _placed(docs, shingle_words, max_distance)
     return prints.join(component, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of their group, with all columns.
+
+    Of rows that share that id one stays. A group without any id keeps one row per
+    fingerprint.
+    """
+    _, component = _placed(docs, shingle_words, max_distance)
+    named = component.where("component_id is not null").select("component_id").distinct()
+    kept = docs.join(named, docs["doc_id"] == named["component_id"], "left_semi").dropDuplicates(["doc_id"])
+    nameless = component.where("component_id is null").select(F.col("fingerprint").alias("_print"))
+    rest = docs.where("doc_id is null").withColumn("_own_print", fingerprint("text", shingle_words))
+    rest = rest.join(nameless, F.col("_own_print") == F.col("_print"), "left_semi").dropDuplicates(["_own_print"])
+    return kept.union(rest.drop("_own_print"))
+
+
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash group of every document: three-word shingles, at most three bits apart."""
     return group_by_simhash(table(spark, tables_dir, "documents"), shingle_words=3, max_distance=3)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,12 @@ def words_of(text: Column) -> Column:
     """The words as an array column; null gives an empty array."""
     spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
     return F.array_remove(F.split(spaced, " "), "")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, evaluated once however often ``body`` names it.
+
+    The optimizer copies a column's definition to where it is used. Inside a lambda over
+    an array that would repeat it for every element; a lambda variable cannot be copied.
+    """
+    return F.transform(F.array(value), body)[0]
