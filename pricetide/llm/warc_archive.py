@@ -15,9 +15,8 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pricetide.llm.storage import stored, table
 from pricetide.workspace import run_folder
@@ -28,11 +27,11 @@ CAPTURE = ("url_key string, captured_at string, page_id long, record_type string
 ORDER = ["url_key", "captured_at", "page_id"]
 
 
-@F.pandas_udf(StringType())
-def payload_digest(html: pd.Series) -> pd.Series:
-    """Upper-case base32 SHA-1 of the UTF-8 text; null counts as empty."""
-    return html.map(lambda text: base64.b32encode(hashlib.sha1((text or "").encode("utf-8")).digest()).decode(),
-                    na_action=None)
+def payload_digest(html: Column) -> Column:
+    """Upper-case base32 SHA-1 of the UTF-8 text: each five hex digits give four characters."""
+    digest = F.sha1(html)
+    parts = [F.lpad(F.conv(F.substring(digest, start, 5), 16, 32), 4, "0") for start in range(1, 41, 5)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def url_key(url: str | None) -> str:
@@ -54,13 +53,13 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str, revisit_from:
     html = F.coalesce("html", F.lit(""))
     time = F.coalesce("captured_at", F.lit(crawled_at)) if "captured_at" in pages.columns else F.lit(crawled_at)
     pages = pages.select("page_id", "url", html.alias("html"), time.alias("time"),
-                         F.octet_length(html).alias("size"), payload_digest("html").alias("digest"))
+                         F.octet_length(html).alias("size"), payload_digest(html).alias("digest"))
     newest = stored(pages.select("page_id", "digest"), "warc-digests").groupBy("digest").agg(
         F.max("page_id").alias("newest"))
     records = pages.join(newest, "digest")
     revisit = (F.col("size") >= revisit_from) & (F.col("page_id") < F.col("newest"))
 
-    def urn(page: str):
+    def urn(page: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(">"))
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
