@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pricetide.llm.storage import stored, table
 from pricetide.llm.words import split_words
 
-# The counts of this many most frequent words travel to every task; rarer ones are joined.
+# The counts of at most this many most frequent words travel to every task; rarer ones are joined.
 COMMON_WORDS = 300_000
 # Words counted together before their counts leave a task.
 COUNTED_AT_ONCE = 1_000_000
@@ -72,6 +72,18 @@ def _sum_common(parts: Iterator[pd.DataFrame], common) -> Iterator[pd.DataFrame]
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "known", "words", "times"]).astype({"doc_id": "Int64"})
 
 
+def _most_frequent(pieces: DataFrame) -> DataFrame:
+    """The words at least as frequent as some number that at most ``COMMON_WORDS`` reach."""
+    step = F.floor(F.log2("n") * 8)
+    least, so_far = float("inf"), 0
+    for row in sorted(pieces.groupBy(step.alias("step")).count().collect(), reverse=True):
+        so_far += row["count"]
+        if so_far > COMMON_WORDS:
+            break
+        least = row["step"]
+    return pieces.where(step >= least)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
     """Tokens of each whole text: ``doc_id, n_bytes, n_tokens, over_limit``.
 
@@ -88,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
         F.sum("n").alias("n"))
     pieces = stored(totals.mapInPandas(partial(_count_pieces, file_name=name), "word string, n long, pieces int"),
                     "word-pieces")
-    most = pieces.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "pieces").toPandas()
+    most = _most_frequent(pieces).select("word", "pieces").toPandas()
     common = spark.sparkContext.broadcast({w.encode("utf-8"): int(n) for w, n in zip(most["word"], most["pieces"])})
     summed = docs.select("doc_id", "text").mapInPandas(
         partial(_sum_common, common=common),
