@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# A trailing 'Z' or a numeric offset such as +05:30 or -0400.
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+# A time's trailing 'Z' or numeric offset such as +05:30, -0400 or +05.
+_HAS_ZONE = r"[T ].*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_NO_SECONDS = r"([T ][0-9]{2}:[0-9]{2})(?=$|Z|[+-])"
+_HOUR_OFFSET = r"([T ].*[+-][0-9]{2})$"
 
 
 def utc_timestamp(text: Column) -> Column:
@@ -15,7 +17,7 @@ def utc_timestamp(text: Column) -> Column:
     offset (converted to UTC); fractions beyond microseconds are truncated and
     unparsable text gives null. Text without a zone is read as UTC, whatever the
     session time zone."""
-    t = F.trim(text)
+    t = F.regexp_replace(F.regexp_replace(F.trim(text), _NO_SECONDS, "$1:00"), _HOUR_OFFSET, "$1:00")
     zoned = (
         F.when(t.rlike(_HAS_ZONE), t)
         .when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z")))
@@ -31,7 +33,8 @@ def utc_date(ts: Column) -> Column:
 
 def calendar_date(text: Column) -> Column:
     """The calendar date in the first ten characters of a date or time text."""
-    return F.substring(text, 1, 10).try_cast("date")
+    day = F.substring(text, 1, 10)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date"))
 
 
 def parse_dates(df: DataFrame, col: str, ts_col: str = "ts", day_col: str = "day") -> DataFrame:

@@ -3,8 +3,8 @@
 A response is parsed once with the declared nested schema; unknown keys are
 skipped by the parser, and key names match case-sensitively, so an ``asset`` object
 spelled in lower case is not read. A value of the wrong type nulls only that field.
-The parser's corrupt-record column tells text that is not JSON at all (every field
-null and the record flagged) from a valid response that lacks fields.
+A strict parse into a map tells text that is not one JSON object from a valid response
+that lacks fields.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_timestamp
+from pricetide.functions.json_objects import json_object, parsed_once
 from pricetide.schemas import HOURLY_MEASURES, SNAPSHOT_MEASURES, SNAPSHOT_PAYLOAD_SCHEMA
 
 OK = "ok"
@@ -29,34 +30,37 @@ def parse_snapshot_payload(value: Column) -> Column:
     )
 
 
-def snapshot_is_malformed(parsed: Column, value: Column) -> Column:
-    """True when the text is null or not valid JSON."""
-    return value.isNull() | (
-        parsed["_corrupt_record"].isNotNull() & parsed["status"].isNull() & parsed["data"].isNull()
-    )
+def snapshot_is_malformed(value: Column) -> Column:
+    """True when the text is null or not one valid JSON object."""
+    return json_object(value).isNull()
 
 
 def snapshot_status(parsed: Column, value: Column) -> Column:
     """'malformed', 'error_response', 'missing_field' or 'ok'.
 
     A response is ok when it holds non-null ``status.timestamp`` and
-    ``data.Asset.id``; an error response carries ``status.error_code``.
+    ``data.Asset.id``. Of the others, an error response has a ``status.error_code``, be it null.
     """
+    ok = parsed["status"]["timestamp"].isNotNull() & parsed["data"]["Asset"]["id"].isNotNull()
+    error = F.map_contains_key(_member(json_object(value), "status"), "error_code")
     return (
-        F.when(snapshot_is_malformed(parsed, value), F.lit(MALFORMED))
-        .when(parsed["status"]["error_code"].isNotNull(), F.lit(ERROR_RESPONSE))
-        .when(
-            parsed["status"]["timestamp"].isNull() | parsed["data"]["Asset"]["id"].isNull(),
-            F.lit(MISSING_FIELD),
-        )
-        .otherwise(F.lit(OK))
+        F.when(snapshot_is_malformed(value), F.lit(MALFORMED))
+        .when(ok, F.lit(OK))
+        .when(error, F.lit(ERROR_RESPONSE))
+        .otherwise(F.lit(MISSING_FIELD))
     )
 
 
+def _member(parent: Column, key: str) -> Column:
+    """The object under ``key``, as key-to-text map; null if there is none."""
+    return F.from_json(F.try_element_at(parent, F.lit(key)), "map<string,string>")
+
+
 def with_snapshot_payload(messages: DataFrame) -> DataFrame:
     """Adds the parsed response ``_snap`` and its ``status``."""
-    parsed = messages.withColumn("_snap", parse_snapshot_payload(F.col("value")))
-    return parsed.withColumn("status", snapshot_status(F.col("_snap"), F.col("value")))
+    parsed = messages.select("*", parsed_once(parse_snapshot_payload(F.col("value"))).alias("_snap"))
+    status = parsed_once(snapshot_status(F.col("_snap"), F.col("value")))
+    return parsed.select("*", status.alias("status"))
 
 
 def snapshot_record(parsed: Column, include_hourly: bool = False) -> list[Column]:
@@ -100,22 +104,15 @@ def snapshot_presence_status(value: Column) -> Column:
     lack ``data``) are 'missing_field'. Objects are read as key-to-text maps so that
     presence and null stay apart.
     """
-    top = F.from_json(
-        value,
-        "status map<string,string>, data map<string,string>, _corrupt_record string",
-        {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
-    )
-    asset = F.from_json(F.try_element_at(top["data"], F.lit("Asset")), "map<string,string>")
+    top = json_object(value)
+    data = _member(top, "data")
     present = (
-        F.coalesce(F.map_contains_key(top["status"], "timestamp"), F.lit(False))
-        & F.coalesce(F.map_contains_key(asset, "id"), F.lit(False))
-        & F.coalesce(F.map_contains_key(top["data"], "market_data"), F.lit(False))
-    )
-    malformed = value.isNull() | (
-        top["_corrupt_record"].isNotNull() & top["status"].isNull() & top["data"].isNull()
+        F.coalesce(F.map_contains_key(_member(top, "status"), "timestamp"), F.lit(False))
+        & F.coalesce(F.map_contains_key(_member(data, "Asset"), "id"), F.lit(False))
+        & F.coalesce(F.map_contains_key(data, "market_data"), F.lit(False))
     )
     return (
-        F.when(malformed, F.lit(MALFORMED))
+        F.when(top.isNull(), F.lit(MALFORMED))
         .when(~present, F.lit(MISSING_FIELD))
         .otherwise(F.lit(OK))
     )

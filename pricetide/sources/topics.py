@@ -26,6 +26,9 @@ from pricetide.schemas import BAR_MESSAGE_SCHEMA, SNAPSHOT_MESSAGE_SCHEMA
 
 # Kafka offsets that stand for one archive file when bounding micro-batches.
 OFFSETS_PER_FILE = 10_000
+# By default a file stream ignores files a week older than the newest one it has seen, so
+# files that land late would be lost. No archive is older than this.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ def _from_kafka(records: DataFrame, schema: T.StructType) -> DataFrame:
         "kafka_offset": F.col("offset"),
         "msg_key": F.col("key").cast("string"),
         "value": F.col("value").cast("string"),
-        "published_at": F.col("timestamp").cast("timestamp_ntz"),
+        "published_at": F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")),
     }
     return records.select(*[cols[f.name].alias(f.name) for f in schema.fields])
 
@@ -98,8 +101,10 @@ def read_topic(
     reader = (spark.readStream if streaming else spark.read).schema(schema).format(topic.format)
     for k, v in {**opts, **topic.options}.items():
         reader = reader.option(k, v)
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if streaming:
+        reader = reader.option("maxFileAge", MAX_FILE_AGE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
 
 
@@ -117,7 +122,7 @@ def kafka_records(messages: DataFrame) -> DataFrame:
         F.col("kafka_offset").alias("offset"),
         key.alias("key"),
         F.col("value").cast("string").alias("value"),
-        F.col("published_at").cast("timestamp").alias("timestamp"),
+        F.to_timestamp(F.concat(F.col("published_at").cast("timestamp_ntz").cast("string"), F.lit("Z"))).alias("timestamp"),
     )
 
 
@@ -164,6 +169,7 @@ def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet", streamin
     """
     if fmt == "text":
         reader = (spark.readStream if streaming else spark.read).option("wholetext", "true")
+        reader = reader.option("maxFileAge", MAX_FILE_AGE) if streaming else reader
         raw = reader.text(path).withColumn("_file", F.input_file_name())
         return raw.select(F.xxhash64("_file").alias("msg_id"), F.col("value"))
     topic = Topic("snapshots", format=fmt, path=path)

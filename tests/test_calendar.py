@@ -1,4 +1,5 @@
 import datetime as dt
+import tempfile
 
 import pytest
 from support import assert_matches_sql, tables_dir
@@ -67,5 +68,5 @@ def test_local_session_without_shared_folder_gets_a_private_one(spark, monkeypat
     monkeypatch.setattr(spark.conf, "get", without_checkpoint_dir)
     monkeypatch.setattr(spark.sparkContext, "getConf", lambda: type("C", (), {"get": lambda self, k, d=None: d})())
     first, second = workspace.shared_root(spark), workspace.shared_root(spark)
-    assert first == second and first.startswith("/tmp/")
+    assert first == second and first.startswith(tempfile.gettempdir())
     assert workspace.run_folder(spark, "x") != workspace.run_folder(spark, "x")
