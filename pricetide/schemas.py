@@ -109,6 +109,7 @@ SNAPSHOT_PAYLOAD_SCHEMA = T.StructType(
                         T.StructType(
                             [
                                 T.StructField("id", T.StringType()),
+                                T.StructField("symbol", T.StringType()),
                                 T.StructField("name", T.StringType()),
                             ]
                         ),

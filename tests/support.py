@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["daily_bars", "bar_messages", "snapshot_messages"]
+TABLES = ["daily_bars", "bar_messages", "snapshot_messages", "asset_bars"]
 
 
 def data_root() -> str:
