@@ -86,7 +86,7 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) ->
     Starts from suspecting every text with a bad vote. Each rule has its own rates of good, bad and
     abstain for good and for bad texts. The patterns number at most 3 ** rules.
     """
-    good = {votes: 0.1 if BAD in votes else 0.9 for votes, _ in patterns}
+    good = {votes: 0.02 if BAD in votes else 0.98 for votes, _ in patterns}
     total = sum(n for _, n in patterns)
     for _ in range(rounds if total else 0):
         weights = {True: sum(n * good[v] for v, n in patterns)}
@@ -96,7 +96,7 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) ->
             for side in (True, False):
                 for vote in (GOOD, BAD, ABSTAIN):
                     share = sum(n * (good[v] if side else 1 - good[v]) for v, n in patterns if v[i] == vote)
-                    rates[i, side, vote] = (share + 1) / (weights[side] + 3)
+                    rates[i, side, vote] = (share + 0.1) / (weights[side] + 0.3)
         odds = math.log((weights[True] + 1) / (weights[False] + 1))
         for votes, _ in patterns:
             logit = odds + sum(math.log(rates[i, True, v] / rates[i, False, v]) for i, v in enumerate(votes))
