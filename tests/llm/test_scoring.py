@@ -48,7 +48,7 @@ def test_largest_threshold_is_exact(spark, k):
 def test_quality_measures_and_verdicts(documents):
     words = [f"plain{i}" for i in range(500)]
     marked = " ".join(w + "###" for w in sentence(1, words).split())
-    rows = [(i, sentence(i, words)) for i in range(60)] + [(100 + i, marked.replace("plain", f"m{i}")) for i in range(9)]
+    rows = [(i, sentence(i, words)) for i in range(60)] + [(100 + i, marked.replace("plain", f"m{i}").upper()) for i in range(9)]
     rows += [(200, "a b c\na b c\n\n \nx y a b c#"), (201, " ".join(["same words again"] * 30)), *ODD]
     found = {r.doc_id: r for r in quality_rules.judge_quality(documents(rows)).collect()}
     one = found[200]
