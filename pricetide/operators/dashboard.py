@@ -128,3 +128,62 @@ def forecast_backtest(
         (F.col("actual_close") - F.col("prediction")).alias("error"),
         F.col("actual_close").between(F.col("lower"), F.col("upper")).alias("inside_band"),
     )
+
+
+def trend_accuracy(
+    bars: DataFrame,
+    horizon: int = 14,
+    lookback: int = 90,
+    keys: Sequence[str] = ("symbol",),
+    min_points: int = 3,
+) -> DataFrame:
+    """How far :func:`trend_forecast` could be trusted at each step, over the whole history.
+
+    Every day with a close and enough closes before it is an origin: the trend is fitted
+    as if that day were the last, and each later close within ``horizon`` days is compared
+    with it. Returns per series and ``step`` the number of comparisons ``n``, the mean
+    error ``mae``, that of repeating the origin's close ``naive_mae``, and the share of
+    errors within two residual standard errors, ``in_band``. Errors below a billionth of
+    the close are rounding and count as 0.
+
+    The fits and the closes ahead are window frames over one sorted partitioning by
+    series, so the history is shuffled once and never joined with itself.
+    """
+    x, y = F.col("_day").cast("double"), F.col("close")
+    series = Window.partitionBy(*keys).orderBy("_day")
+    fitted = series.rowsBetween(1 - lookback, 0)
+    origins = (
+        bars.where(y.isNotNull())
+        .select(*keys, F.unix_date("date").alias("_day"), "close")
+        .select(
+            *keys, "_day", "close",
+            F.count(F.lit(1)).over(fitted).alias("_m"),
+            F.avg(x).over(fitted).alias("_x"),
+            F.avg(y).over(fitted).alias("_y"),
+            F.var_pop(x).over(fitted).alias("_xx"),
+            F.var_pop(y).over(fitted).alias("_yy"),
+            F.covar_pop(x, y).over(fitted).alias("_xy"),
+            F.collect_list(F.struct("_day", "close")).over(series.rangeBetween(1, horizon)).alias("_ahead"),
+        )
+        .where(F.col("_m") >= min_points)
+    )
+    slope = F.col("_xy") / F.col("_xx")
+    ssr = F.greatest(F.col("_m") * (F.col("_yy") - slope * F.col("_xy")), F.lit(0.0))
+    compared = origins.withColumns({"_b": slope, "_s": F.sqrt(ssr / (F.col("_m") - 2))}).select(
+        *keys, "_day", "close", "_x", "_y", "_b", "_s", F.explode("_ahead").alias("_later")
+    )
+    later = F.col("_later.close")
+    gap = F.abs(later - (F.col("_y") + F.col("_b") * (F.col("_later._day") - F.col("_x"))))
+    errors = compared.select(
+        *keys,
+        (F.col("_later._day") - F.col("_day")).alias("step"),
+        F.when(gap < 1e-9 * F.abs(later), F.lit(0.0)).otherwise(gap).alias("_error"),
+        F.abs(later - F.col("close")).alias("_naive"),
+        "_s",
+    )
+    return errors.groupBy(*keys, "step").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("_error").alias("mae"),
+        F.avg("_naive").alias("naive_mae"),
+        F.avg((F.col("_error") <= 2 * F.col("_s")).cast("double")).alias("in_band"),
+    )

@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetide.functions.scaling import unscale_value
+from pricetide.functions.scaling import scale_value, unscale_value
 from pricetide.operators import lstm_cell
 
 # Workers receive the NumPy model code with the task, so they need no installed copy
@@ -176,3 +176,31 @@ def recursive_forecast(
         ),
         "last_idx",
     )
+
+
+def inputs_since(
+    bars: DataFrame, scaler: DataFrame, since, time_step: int = 15, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """What a stored model needs to go on: the windows of the days after ``since``, and the
+    latest closes of each series.
+
+    ``features`` holds the ``time_step`` scaled closes before the row and ``seed`` those up
+    to the row, set on a series' last row only. Either is null where a close is missing.
+    The scaler is taken as stored, so values beyond its range leave [0, 1].
+    """
+    series = Window.partitionBy(*keys).orderBy("date")
+    before = F.collect_list("close").over(series.rowsBetween(-time_step, -1))
+    latest = F.collect_list("close").over(series.rowsBetween(1 - time_step, 0))
+    rows = bars.select(
+        *keys, "date", "close",
+        (F.row_number().over(series) - 1).cast("bigint").alias("idx"),
+        before.alias("features"),
+        F.when(F.lead("date").over(series).isNull(), latest).alias("seed"),
+    ).where((F.col("date") > F.lit(since).cast("date")) | F.col("seed").isNotNull())
+    known = rows.join(scaler.select(*keys, "data_min", "data_max"), list(keys), "inner")
+
+    def scaled(name):
+        values = F.transform(name, lambda x: scale_value(x, F.col("data_min"), F.col("data_max")))
+        return F.when(F.size(name) == time_step, values)
+
+    return known.withColumns({"features": scaled("features"), "seed": scaled("seed")})

@@ -102,3 +102,35 @@ SELECT t.symbol, t.step, t.date, t.prediction, t.lower, t.upper, a.close AS actu
 FROM trend t JOIN arrived a USING (symbol, date)
 """
 )
+
+
+def forecast_accuracy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors and band of the 14-day trend forecast at each step, had it been made on
+    every day of every series' history."""
+    return dashboard.trend_accuracy(bars(spark, tables_dir))
+
+
+FORECAST_ACCURACY_HISTORY_SQL = with_bars(
+    """
+closes AS (
+  SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS r
+  FROM bars WHERE close IS NOT NULL
+),
+fits AS (
+  SELECT o.symbol, o.date, any_value(o.close) AS last_close, count(*) AS m,
+         regr_slope(p.close, p.date - o.date) AS b, regr_intercept(p.close, p.date - o.date) AS a,
+         regr_syy(p.close, p.date - o.date) AS syy, regr_sxy(p.close, p.date - o.date) AS sxy
+  FROM closes o JOIN closes p ON p.symbol = o.symbol AND p.r BETWEEN o.r - 89 AND o.r
+  GROUP BY o.symbol, o.date HAVING count(*) >= 3
+),
+errors AS (
+  SELECT f.symbol, CAST(c.date - f.date AS INTEGER) AS step, c.close, abs(c.close - f.last_close) AS naive,
+         abs(c.close - (a + b * (c.date - f.date))) AS e, sqrt(greatest(syy - b * sxy, 0) / (m - 2)) AS s
+  FROM fits f JOIN closes c ON c.symbol = f.symbol AND c.date - f.date BETWEEN 1 AND 14
+),
+settled AS (SELECT *, CASE WHEN e < 1e-9 * abs(close) THEN 0 ELSE e END AS error FROM errors)
+SELECT symbol, step, count(*) AS n, avg(error) AS mae, avg(naive) AS naive_mae,
+       avg(CASE WHEN error <= 2 * s THEN 1.0 ELSE 0.0 END) AS in_band
+FROM settled GROUP BY ALL
+"""
+)

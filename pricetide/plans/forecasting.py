@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricetide.functions import bar_payloads, scaling
 from pricetide.operators import forecast_views, lstm, metrics, windows
 from pricetide.plans.modelling import modelling_series, write_training_tables
-from pricetide.plans.tables import bar_messages, write_table
+from pricetide.plans.tables import bar_messages, bars, write_table
 from pricetide.workspace import run_folder
 
 MODEL_COLUMNS = [
@@ -97,3 +97,30 @@ def lstm_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("close").alias("actual_close"),
         (F.col("close") - F.col("predicted_close")).alias("error"),
     )
+
+
+def forecast_with_stored_models(
+    spark: SparkSession, tables_dir: str, model_folder: str, since, target: str, horizon: int = 7
+) -> DataFrame:
+    """The daily forecasting run: nothing is trained and no scaler is fitted again.
+
+    Reads the ``models`` and ``scaler`` tables that :func:`fit_models` left in
+    ``model_folder``, predicts every day after ``since`` from the closes before it, and
+    then the ``horizon`` days after each series' last bar. The result replaces ``target``.
+    """
+    models = spark.read.parquet(f"{model_folder}/models")
+    scaler = spark.read.parquet(f"{model_folder}/scaler")
+    inputs = write_table(lstm.inputs_since(bars(spark, tables_dir), scaler, since), f"{target}/inputs")
+    new_days = inputs.where((F.col("date") > F.lit(since).cast("date")) & F.col("features").isNotNull())
+    scored = lstm.lstm_predict(
+        new_days.withColumn("split", F.lit("new")).withColumn("label", F.col("close")), models
+    )
+    past = lstm.with_predicted_close(scored, scaler).select(
+        "symbol", "date", F.lit(False).alias("is_forecast"), F.col("label").alias("close"), "predicted_close"
+    )
+    seeds = inputs.where(F.col("seed").isNotNull()).withColumnsRenamed({"idx": "last_idx", "date": "last_date"})
+    ahead = lstm.recursive_forecast(seeds, models, horizon=horizon).select(
+        "symbol", "date", F.lit(True).alias("is_forecast"), F.lit(None).cast("double").alias("close"),
+        "predicted_close",
+    )
+    return write_table(past.unionByName(ahead), f"{target}/forecast")

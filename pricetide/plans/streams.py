@@ -16,13 +16,18 @@ from pricetide.plans.messages import SNAPSHOT_PAYLOAD_SQL
 from pricetide.plans.tables import bar_messages, bars, snapshot_messages, table_path, with_bars
 from pricetide.schemas import BAR_COLUMNS, BAR_SCHEMA, SNAPSHOT_RECORD_SCHEMA
 from pricetide.sources import serving
+from pricetide.sources.checked import read_records
 from pricetide.sources.topics import Topic, publish, read_published, snapshot_scan as scan_snapshots
-from pricetide.streaming import ingest, live
+from pricetide.streaming import ingest, live, serving_bars
 from pricetide.streaming.sinks import read_batched_table, read_latest_versions, run_to_completion
 from pricetide.workspace import run_folder
 
 BAR_TOPIC = "market.bars.daily"
 SNAPSHOT_TOPIC = "market.snapshots"
+# Archive files a micro-batch reads at most, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+# Partitions of the topic that the history is published to.
+BACKFILL_PARTITIONS = 12
 
 
 def bar_topic(tables_dir: str) -> Topic:
@@ -34,13 +39,13 @@ def snapshot_topic(tables_dir: str) -> Topic:
 
 
 def bar_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the bar topic into the bars table (and bad messages into quarantine)."""
+    """Streams the bar topic into the bars table, bad messages beside it with their reason."""
     f = run_folder(spark, "bar_ingest_stream")
     q = ingest.bar_ingest_stream(
-        spark, bar_topic(tables_dir), f"{f}/bars", f"{f}/quarantine", f"{f}/checkpoint"
+        spark, bar_topic(tables_dir), f"{f}/bars", f"{f}/checkpoint", max_files_per_trigger=FILES_PER_BATCH
     )
     run_to_completion(q)
-    return read_batched_table(spark, f"{f}/bars", ingest.BAR_RECORD_SCHEMA)
+    return read_records(spark, f"{f}/bars", ingest.BAR_RECORD_SCHEMA)
 
 
 BAR_INGEST_STREAM_SQL = BAR_DECODE_SQL
@@ -49,7 +54,9 @@ BAR_INGEST_STREAM_SQL = BAR_DECODE_SQL
 def microbatch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded bar stream written batch by batch by an idempotent batch writer."""
     f = run_folder(spark, "microbatch_sink")
-    q = ingest.bar_microbatch_sink(spark, bar_topic(tables_dir), f"{f}/bars", f"{f}/checkpoint")
+    q = ingest.bar_microbatch_sink(
+        spark, bar_topic(tables_dir), f"{f}/bars", f"{f}/checkpoint", max_files_per_trigger=FILES_PER_BATCH
+    )
     run_to_completion(q)
     return read_batched_table(spark, f"{f}/bars", ingest.BAR_RECORD_SCHEMA)
 
@@ -58,13 +65,14 @@ MICROBATCH_SINK_SQL = BAR_DECODE_SQL
 
 
 def snapshot_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the snapshot topic into the snapshots table (and bad ones into quarantine)."""
+    """Streams the snapshot topic into the snapshots table, bad ones beside it with their reason."""
     f = run_folder(spark, "snapshot_ingest_stream")
     q = ingest.snapshot_ingest_stream(
-        spark, snapshot_topic(tables_dir), f"{f}/snapshots", f"{f}/quarantine", f"{f}/checkpoint"
+        spark, snapshot_topic(tables_dir), f"{f}/snapshots", f"{f}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     run_to_completion(q)
-    return read_batched_table(spark, f"{f}/snapshots", SNAPSHOT_RECORD_SCHEMA)
+    return read_records(spark, f"{f}/snapshots", SNAPSHOT_RECORD_SCHEMA)
 
 
 SNAPSHOT_INGEST_STREAM_SQL = SNAPSHOT_HISTORY_LOAD_SQL
@@ -103,26 +111,26 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 TOPIC_PUBLISH_SQL = "SELECT CAST(NULL AS VARCHAR) AS key, value FROM snapshot_messages"
 
 
-def backfill_messages(bars_df: DataFrame, partitions: int | None = None) -> DataFrame:
+def backfill_messages(bars_df: DataFrame, partitions: int) -> DataFrame:
     """One encoded message per bar, numbered per symbol in date order, sorted for sending.
 
-    Rows of one symbol share a topic partition (``partition``) and are sorted by date
+    ``partitions`` is the number of partitions the topic has. Rows of one symbol share a
+    topic partition (``partition``) and are sorted by date
     within their Spark partition, so each symbol's messages are sent in date order.
     """
     encoded = bar_payloads.bar_encode(bars_df)
     seq = F.row_number().over(Window.partitionBy("symbol").orderBy("date")).cast("bigint")
-    n = partitions or bars_df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     msgs = encoded.select(
         "symbol", "date", seq.alias("seq"), F.decode("payload", "UTF-8").alias("value"),
-        F.pmod(F.hash("symbol"), F.lit(int(n))).alias("partition"),
+        F.pmod(F.hash("symbol"), F.lit(partitions)).alias("partition"),
     )
-    return msgs.repartition(int(n), "partition").sortWithinPartitions("symbol", "seq")
+    return msgs.repartition(partitions, "partition").sortWithinPartitions("symbol", "seq")
 
 
 def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the landed history as one bar message per row, in date order per symbol."""
     topic = Topic(BAR_TOPIC, path=f"{run_folder(spark, 'history_backfill')}/topic")
-    msgs = backfill_messages(bars(spark, tables_dir))
+    msgs = backfill_messages(bars(spark, tables_dir), BACKFILL_PARTITIONS)
     publish(msgs, topic, partition_col="partition", extra_cols=("symbol", "date", "seq"))
     return read_published(spark, topic).select("symbol", "date", "seq", "value")
 
@@ -131,12 +139,10 @@ def index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends decoded bars to an empty serving table: first those published before
     2023-01-17, then the rest; repeated records stay."""
     target = f"{run_folder(spark, 'index_append')}/serving"
-    decoded = bar_payloads.with_bar_payload(bar_messages(spark, tables_dir)).where(
-        F.col("status") == bar_payloads.OK
-    ).select("published_at", *bar_payloads.bar_fields(F.col("_payload"), F.col("msg_key")))
-    cut = F.lit("2023-01-17").cast("timestamp_ntz")
-    serving.index_append(decoded.where(F.col("published_at") < cut).drop("published_at"), target)
-    serving.index_append(decoded.where(F.col("published_at") >= cut).drop("published_at"), target)
+    messages = bar_messages(spark, tables_dir)
+    early = F.col("published_at") < F.lit("2023-01-17").cast("timestamp_ntz")
+    for part in (messages.where(early), messages.where(~early)):
+        serving.index_append(bar_payloads.bar_decode(part).drop("msg_id"), target)
     return serving.read_serving(spark, target)
 
 
@@ -147,12 +153,9 @@ INDEX_APPEND_SQL = (
 
 
 def index_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the serving table from the canonical bars, twice: over an absent target
-    and over its own earlier output, which the second rebuild replaces."""
+    """Rebuilds the serving table from the canonical bars."""
     target = f"{run_folder(spark, 'index_rebuild')}/serving"
-    current = bars(spark, tables_dir).select(*BAR_COLUMNS)
-    serving.index_rebuild(current, target)
-    serving.index_rebuild(current, target)
+    serving.index_rebuild(bars(spark, tables_dir).select(*BAR_COLUMNS), target)
     return serving.read_serving(spark, target, BAR_SCHEMA)
 
 
@@ -260,3 +263,32 @@ FROM uniq WHERE price_usd IS NOT NULL AND ts IS NOT NULL
 GROUP BY ALL
 """
 )
+
+
+def serving_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table of current bars: landed history first, then every new, late or
+    restated bar of the stream."""
+    f = run_folder(spark, "serving_bars_stream")
+    serving_bars.load_history(bars(spark, tables_dir), f"{f}/serving")
+    q = serving_bars.serve_bars(
+        spark, bar_topic(tables_dir), f"{f}/serving", f"{f}/landing", f"{f}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
+    )
+    run_to_completion(q)
+    return serving_bars.current_bars(spark, f"{f}/serving")
+
+
+SERVING_BARS_STREAM_SQL = with_bars(
+    BAR_PAYLOAD_SQL.strip()
+    + """,
+feed AS (
+  SELECT symbol, date, open, high, low, close, adj_close, volume FROM bp
+  WHERE status = 'ok' AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, date
+                             ORDER BY published_at DESC, kafka_partition DESC, kafka_offset DESC) = 1
+)
+SELECT *, 'feed' AS source FROM feed
+UNION ALL
+SELECT *, 'history' AS source FROM bars WHERE (symbol, date) NOT IN (SELECT (symbol, date) FROM feed)
+"""
+)

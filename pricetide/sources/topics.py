@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 from pricetide.schemas import BAR_MESSAGE_SCHEMA, SNAPSHOT_MESSAGE_SCHEMA
 
 
-# Kafka offsets that stand for one archive file when bounding micro-batches.
-OFFSETS_PER_FILE = 10_000
 # By default a file stream ignores files a week older than the newest one it has seen, so
 # files that land late would be lost. No archive is older than this.
 MAX_FILE_AGE = "36500d"
@@ -83,8 +81,8 @@ def read_topic(
     """The topic's records in the archive layout, as a stream (from the earliest offset)
     or as a bounded batch read.
 
-    ``max_files_per_trigger`` bounds each micro-batch: files of an archive folder, or
-    offsets of a Kafka topic (``maxOffsetsPerTrigger``, scaled by 10,000 per file).
+    ``max_files_per_trigger`` bounds each micro-batch of an archive folder. For a Kafka
+    topic, set ``maxOffsetsPerTrigger`` among the topic's options instead.
     Bounded batches keep the per-key work of stateful and windowed streams bounded
     even when one key holds a large share of a backlog.
     """
@@ -92,8 +90,6 @@ def read_topic(
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").option("subscribe", topic.name)
         reader = reader.option("startingOffsets", "earliest")
-        if streaming and max_files_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_files_per_trigger * OFFSETS_PER_FILE)
         for k, v in topic.options.items():
             reader = reader.option(k, v)
         return _from_kafka(reader.load(), schema)

@@ -1,13 +1,14 @@
 """Streaming ingest of the bar and snapshot topics into typed tables.
 
 Both streams read their topic from the earliest offset, parse each payload once,
-and hand every micro-batch to an exactly-once writer that fans the batch out into
-the decoded table and the quarantine table (bad payloads with their reason). There
-is no state: a late or repeated message is decoded and appended like any other.
+and hand every micro-batch to an exactly-once writer that lands decoded records and bad
+payloads (with their reason) side by side in one pass. There is no state: a late or repeated message is decoded and appended like any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,18 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.functions import bar_payloads, snapshot_payloads
 from pricetide.schemas import BAR_SCHEMA, SNAPSHOT_MESSAGE_SCHEMA, TOPIC_RECORD_SCHEMA
+from pricetide.sources.checked import checked_rows, write_checked
 from pricetide.sources.topics import Topic, kafka_records, read_topic
-from pricetide.streaming.sinks import fan_out, microbatch_sink
+from pricetide.streaming.sinks import BatchWriter, batch_folder, microbatch_sink, write_batch
 
 BAR_RECORD_SCHEMA = T.StructType([T.StructField("msg_id", T.LongType())] + BAR_SCHEMA.fields)
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("msg_id", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
 
 def decoded_bar_stream(spark: SparkSession, source: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """The bar topic as a stream of parsed messages with their validation status."""
@@ -35,14 +29,18 @@ def decoded_bar_stream(spark: SparkSession, source: Topic, max_files_per_trigger
     )
 
 
-def _decoded_bars(batch: DataFrame) -> DataFrame:
-    ok = batch.where(F.col("status") == bar_payloads.OK)
-    return ok.select("msg_id", *bar_payloads.bar_fields(F.col("_payload"), F.col("msg_key")))
+def _bar_rows(batch: DataFrame) -> DataFrame:
+    return checked_rows(batch, bar_payloads.bar_fields(F.col("_payload"), F.col("msg_key")))
+
 
+def _snapshot_rows(batch: DataFrame) -> DataFrame:
+    return checked_rows(batch, snapshot_payloads.snapshot_record(F.col("_snap"), include_hourly=True))
 
-def _quarantined(batch: DataFrame) -> DataFrame:
-    bad = batch.where(F.col("status") != "ok")
-    return bad.select("msg_id", "value", F.col("status").alias("reason"))
+
+def checked_writer(rows: Callable[[DataFrame], DataFrame], table: str) -> BatchWriter:
+    """A batch writer landing good and bad messages of a batch in one pass; a replay of a
+    batch replaces what it wrote before."""
+    return lambda batch, batch_id: write_checked(rows(batch), batch_folder(table, batch_id))
 
 
 def _checked(writer, on_error: str):
@@ -65,17 +63,15 @@ def _checked(writer, on_error: str):
 def bar_ingest_stream(
     spark: SparkSession,
     source: Topic,
-    bars_table: str,
-    quarantine_table: str,
+    table: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     on_error: str = "quarantine",
 ) -> StreamingQuery:
-    """Decodes every bar message into ``bars_table``; bad ones go to ``quarantine_table``."""
+    """Decodes every bar message into the checked table ``table`` (see ``sources.checked``)."""
     stream = decoded_bar_stream(spark, source, max_files_per_trigger)
-    writer = fan_out({"bars": (_decoded_bars, bars_table), "quarantine": (_quarantined, quarantine_table)})
-    return microbatch_sink(stream, _checked(writer, on_error), checkpoint, trigger)
+    return microbatch_sink(stream, _checked(checked_writer(_bar_rows, table), on_error), checkpoint, trigger)
 
 
 def bar_microbatch_sink(
@@ -87,35 +83,29 @@ def bar_microbatch_sink(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The decoded bar stream handed batch by batch to an idempotent batch writer."""
-    stream = decoded_bar_stream(spark, source, max_files_per_trigger)
-    return microbatch_sink(stream, fan_out({"bars": (_decoded_bars, table)}), checkpoint, trigger)
-
-
-def _snapshot_records(batch: DataFrame) -> DataFrame:
-    ok = batch.where(F.col("status") == snapshot_payloads.OK)
-    return ok.select("msg_id", *snapshot_payloads.snapshot_record(F.col("_snap"), include_hourly=True))
+    bars = decoded_bar_stream(spark, source, max_files_per_trigger).where(F.col("status") == bar_payloads.OK)
+    decoded = bars.select("msg_id", *bar_payloads.bar_fields(F.col("_payload"), F.col("msg_key")))
+    return microbatch_sink(
+        decoded, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, trigger
+    )
 
 
 def snapshot_ingest_stream(
     spark: SparkSession,
     source: Topic,
-    snapshots_table: str,
-    quarantine_table: str,
+    table: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     on_error: str = "quarantine",
 ) -> StreamingQuery:
-    """Flattens every snapshot response into ``snapshots_table``; bad ones are quarantined."""
+    """Flattens every snapshot response into the checked table ``table``."""
     messages = read_topic(
         spark, source, streaming=True, schema=SNAPSHOT_MESSAGE_SCHEMA,
         max_files_per_trigger=max_files_per_trigger,
     )
     stream = snapshot_payloads.with_snapshot_payload(messages)
-    writer = fan_out(
-        {"snapshots": (_snapshot_records, snapshots_table), "quarantine": (_quarantined, quarantine_table)}
-    )
-    return microbatch_sink(stream, _checked(writer, on_error), checkpoint, trigger)
+    return microbatch_sink(stream, _checked(checked_writer(_snapshot_rows, table), on_error), checkpoint, trigger)
 
 
 def topic_subscribe(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,24 +27,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
-def fan_out(outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], str]]) -> BatchWriter:
-    """A batch writer sending one parsed batch to several tables.
-
-    ``outputs`` maps a name to (projection of the batch, table folder). The batch is
-    persisted once so that each output reuses the same parse.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for project, table in outputs.values():
-                write_batch(project(batch), table, batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def microbatch_sink(
     stream: DataFrame,
     writer: BatchWriter,

@@ -9,6 +9,7 @@ from pricetide.plans import dashboard as jobs
 CASES = [
     (jobs.price_anomalies, jobs.PRICE_ANOMALIES_SQL, ["symbol", "date"]),
     (jobs.trend_forecast, jobs.TREND_FORECAST_SQL, ["symbol", "step"]),
+    (jobs.forecast_accuracy_history, jobs.FORECAST_ACCURACY_HISTORY_SQL, ["symbol", "step"]),
     (jobs.forecast_backtest, jobs.FORECAST_BACKTEST_SQL, ["symbol", "step"]),
 ]
 

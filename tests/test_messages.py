@@ -8,6 +8,7 @@ from pricetide.functions import bar_payloads, snapshot_payloads
 from pricetide.plans import messages
 
 CASES = [
+    (messages.snapshot_bar_reconciliation, messages.SNAPSHOT_BAR_RECONCILIATION_SQL, ["symbol", "date"]),
     (messages.snapshot_symbol_map, messages.SNAPSHOT_SYMBOL_MAP_SQL, ["id"]),
     (messages.message_payload, messages.MESSAGE_PAYLOAD_SQL, ["msg_id"]),
     (messages.conform_schema, messages.CONFORM_SCHEMA_SQL, ["msg_id"]),

@@ -10,9 +10,10 @@ from support import assert_matches_sql, tables_dir
 from pricetide.functions import bar_payloads
 from pricetide.plans import messages, streams
 from pricetide.schemas import BAR_MESSAGE_SCHEMA, SNAPSHOT_MESSAGE_SCHEMA
+from pricetide.sources.checked import read_records, read_rejects
 from pricetide.sources.topics import Topic
-from pricetide.streaming import ingest, live
-from pricetide.streaming.sinks import fan_out, read_batched_table, read_latest_versions, run_to_completion
+from pricetide.streaming import ingest, live, serving_bars
+from pricetide.streaming.sinks import read_latest_versions, run_to_completion
 
 CASES = [
     (streams.bar_ingest_stream, streams.BAR_INGEST_STREAM_SQL, ["msg_id"]),
@@ -25,6 +26,7 @@ CASES = [
     (streams.index_rebuild, streams.INDEX_REBUILD_SQL, ["symbol", "date"]),
     (streams.live_price_buckets, streams.LIVE_PRICE_BUCKETS_SQL, ["id", "bucket_start"]),
     (streams.live_price_anomalies, streams.LIVE_PRICE_ANOMALIES_SQL, ["id", "timestamp"]),
+    (streams.serving_bars_stream, streams.SERVING_BARS_STREAM_SQL, ["symbol", "date"]),
     (streams.snapshot_daily_bars, streams.SNAPSHOT_DAILY_BARS_SQL, ["id", "date"]),
 ]
 
@@ -63,28 +65,28 @@ def test_bar_stream_survives_restart_and_small_batches(spark):
         _stage(p, topic_dir, f"p{i}")
     topic = Topic("bars", path=topic_dir)
     out = os.path.join(root, "out")
-    args = (spark, topic, f"{out}/bars", f"{out}/quarantine", f"{out}/checkpoint")
+    args = (spark, topic, f"{out}/bars", f"{out}/checkpoint")
     run_to_completion(ingest.bar_ingest_stream(*args, max_files_per_trigger=1))
     for i, p in enumerate(parts[2:], start=2):
         _stage(p, topic_dir, f"p{i}")
     run_to_completion(ingest.bar_ingest_stream(*args, max_files_per_trigger=1))
-    got = read_batched_table(spark, f"{out}/bars", ingest.BAR_RECORD_SCHEMA)
+    got = read_records(spark, f"{out}/bars", ingest.BAR_RECORD_SCHEMA)
     batches = spark.read.parquet(f"{out}/bars").select("batch_id").distinct().count()
     assert batches == 4
     expected = messages.bar_decode(spark, tables_dir("sf0.01"))
     assert got.count() == expected.count() == got.select("msg_id").distinct().count()
     assert got.exceptAll(expected).count() == 0
-    quarantined = read_batched_table(spark, f"{out}/quarantine", ingest.QUARANTINE_SCHEMA)
-    assert quarantined.count() == messages.bar_quarantine(spark, tables_dir("sf0.01")).count()
+    rejected, bad = read_rejects(spark, f"{out}/bars"), messages.bar_quarantine(spark, tables_dir("sf0.01"))
+    assert rejected.count() == bad.count() > 0 and rejected.exceptAll(bad).count() == 0
 
 
 def test_replayed_batch_replaces_its_output(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     batch = bar_payloads.with_bar_payload(messages.bar_messages(spark, tables_dir("sf0.01")))
-    writer = fan_out({"bars": (ingest._decoded_bars, f"{out}/bars")})
+    writer = ingest.checked_writer(ingest._bar_rows, f"{out}/bars")
     writer(batch, 7)
     writer(batch, 7)
-    got = read_batched_table(spark, f"{out}/bars", ingest.BAR_RECORD_SCHEMA)
+    got = read_records(spark, f"{out}/bars", ingest.BAR_RECORD_SCHEMA)
     assert got.count() == got.select("msg_id").distinct().count()
 
 
@@ -158,7 +160,7 @@ def test_backfill_messages_are_sorted_within_partitions(spark):
 def test_fail_mode_stops_on_a_bad_message(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     topic = streams.bar_topic(tables_dir("sf0.01"))
-    q = ingest.bar_ingest_stream(spark, topic, f"{out}/b", f"{out}/q", f"{out}/ck", on_error="fail")
+    q = ingest.bar_ingest_stream(spark, topic, f"{out}/b", f"{out}/ck", on_error="fail")
     with pytest.raises(Exception):
         run_to_completion(q)
 
@@ -191,8 +193,38 @@ def test_rebuild_replaces_older_rows_and_append_enforces_types(spark):
     assert got[0].symbol == "OLD" and got[0].close == 1.0 and isinstance(got[0].close, float)
     new = messages.bars(spark, tables_dir("sf0.001"))
     serving.index_rebuild(new, target)
+    serving.index_rebuild(new, target)
     rebuilt = serving.read_serving(spark, target)
     assert rebuilt.where("symbol = 'OLD'").count() == 0
     assert rebuilt.count() == new.count()
     serving.index_append(new.limit(3), target)
     assert serving.read_serving(spark, target).count() == new.count() + 3
+
+
+def test_serving_bars_are_the_same_in_any_order_and_after_replays(spark):
+    folder = tables_dir("sf0.01")
+    root, parts = _split_archive(spark, "bar_messages", BAR_MESSAGE_SCHEMA, 3)
+    topic_dir, out = os.path.join(root, "topic"), os.path.join(root, "out")
+    args = (spark, Topic("bars", path=topic_dir), f"{out}/serving", f"{out}/landing")
+    serving_bars.load_history(messages.bars(spark, folder), f"{out}/serving", "orc")
+    # The last part comes first; the others arrive late, after a stop.
+    _stage(parts[2], topic_dir, "p2")
+    run_to_completion(serving_bars.serve_bars(*args, f"{out}/checkpoint", "orc"))
+    _stage(parts[0], topic_dir, "p0")
+    _stage(parts[1], topic_dir, "p1")
+    run_to_completion(serving_bars.serve_bars(*args, f"{out}/checkpoint", "orc", max_files_per_trigger=1))
+    rejected = read_rejects(spark, f"{out}/landing")
+    assert rejected.exceptAll(messages.bar_quarantine(spark, folder)).count() == 0 < rejected.count()
+    for _ in range(2):
+        assert_matches_sql(serving_bars.current_bars(spark, f"{out}/serving", "orc"),
+                           streams.SERVING_BARS_STREAM_SQL, folder, key=["symbol", "date"])
+        # A lost checkpoint makes the stream deliver everything again.
+        run_to_completion(serving_bars.serve_bars(*args, f"{out}/new-checkpoint", "orc"))
+
+
+def test_loading_the_snapshot_history_again_replaces_it(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "snapshots")
+    source = messages.snapshot_messages(spark, tables_dir("sf0.001"))
+    first = messages.load_snapshot_history(source, target).count()
+    assert messages.load_snapshot_history(source, target).count() == first > 0
+    assert first + read_rejects(spark, target).count() == source.count()
