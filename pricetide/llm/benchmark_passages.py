@@ -20,6 +20,8 @@ SIMILARITY = 0.8
 RADIUS = 20
 # More shingles of benchmark text than this are joined by a shuffle instead of a broadcast.
 BROADCAST_SHINGLES = 1_000_000
+# Texts with shared shingles are marked in this many slots, whose broadcast stays below 30 MB.
+SLOTS = 1 << 20
 
 
 def shingle_hashes(words: Column) -> Column:
@@ -57,6 +59,14 @@ def simhash(hashes: Column) -> Column:
     return F.aggregate(F.transform(totals, bits), zero, lambda a, b: a.bitwiseOR(b))
 
 
+def _touched(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``texts`` with their ``seeds``. Most texts have none and fall out by their slot, before
+    the join has to shuffle them."""
+    slot = F.pmod(F.xxhash64("digest"), F.lit(SLOTS)).alias("slot")
+    marked = F.broadcast(seeds.select(slot).distinct())
+    return texts.select("*", slot).join(marked, "slot", "left_semi").drop("slot").join(seeds, "digest")
+
+
 def _blocks(fingerprint: str, radius: int) -> Column:
     """The fingerprint cut into ``radius + 1`` blocks of nearly equal length."""
     edges = [64 * k // (radius + 1) for k in range(radius + 2)]
@@ -114,7 +124,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             w["first_word"].alias("first_word"), w["n_words"].alias("n_words"),
             F.slice(hashes, w["first_word"] + 1, w["n_words"] - SHINGLE + 1).alias("window")))
 
-    touched = _hashed(texts.join(seeds, "digest"))
+    touched = _hashed(_touched(texts, seeds))
     windows = touched.select("doc_id", "digest", F.explode_outer(let(F.col("hashes"), cut)).alias("w")).select(
         "doc_id", "digest", "w.*").where("first_word is not null")
     windows = stored(windows.withColumn("print", simhash(F.col("window"))), "benchmark-windows")
