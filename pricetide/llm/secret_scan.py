@@ -23,10 +23,11 @@ CREDENTIAL_NAMES = "pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|
 KNOWN_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,}|xox[abpr]-[A-Za-z0-9-]{10,})$"
 # Values that are something else: numbers, addresses, dates and mail addresses.
 HARMLESS = r"^[0-9.,:/+()-]+$|@|^(www\.|https?)|\.(com|org|net|html?)\b"
-# At most so many findings of each label fit the forest, and so many documents its dictionary.
+# At most so many findings of each label fit the forest.
 FINDINGS = 10_000
-DICTIONARY_DOCUMENTS = 5_000
+# The dictionary holds the most frequent words, of those that one document in so many has.
 DICTIONARY = 20_000
+DOCUMENTS_A_WORD = 10_000
 FEATURES = ["length", "digits", "capitals", "kinds", "turns", "variety", "dictionary", "path", "named", "assigned"]
 
 
@@ -54,13 +55,14 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
-    """The most frequent lower-case words of a bounded sample of ``docs``."""
-    sample = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("order"))
-    chosen = sample.select("order").orderBy("order").limit(DICTIONARY_DOCUMENTS)
-    last = chosen.agg(F.max("order")).first()[0]
-    words = sample.where(F.col("order") <= last).select(F.explode(words_of(F.lower("text"))).alias("word"))
+    """The lower-case words that most of ``docs`` have, at most ``DICTIONARY`` of them.
+
+    Words too rare to be among them fall out before the sort, so it stays small.
+    """
+    words = docs.select(F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word"))
     words = words.select(F.regexp_replace("word", "[^a-z]", "").alias("word")).where("length(word) > 2")
-    return words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY).select("word")
+    frequent = words.groupBy("word").count().where(F.col("count") >= docs.count() / DOCUMENTS_A_WORD)
+    return frequent.orderBy(F.desc("count"), "word").limit(DICTIONARY).select("word")
 
 
 def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
