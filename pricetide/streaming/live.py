@@ -4,19 +4,21 @@ Both count each ok snapshot with a USD price once per (asset id, poll timestamp)
 since resent payloads repeat that pair, and both accept rows however late: there is
 no watermark, so late rows are placed by their timestamp and never dropped.
 
-* Buckets are a stateful streaming aggregation in update mode. Each micro-batch
-  writes the buckets it changed; the table's latest version of each bucket is the
-  result. State holds one entry per bucket and one per (asset, timestamp) seen; use
-  the RocksDB state store provider for large state.
-* Anomaly flags need the preceding snapshots of each asset in timestamp order. Each
-  micro-batch appends its new prices, then rescores every row of the touched assets
-  from the batch's earliest new timestamp on, with the preceding ``lookback`` rows
-  as context, so a late row also corrects the rows that follow it.
+Each micro-batch adds its prices to a history partitioned by UTC day and then reads
+only the days it needs, so the streams hold no state that grows:
+
+* Buckets: every bucket with a new price is computed again from its day. The table's
+  latest version of each bucket is the result.
+* Anomaly flags need the preceding snapshots of each asset in timestamp order. A new
+  price changes its own score and those of the ``lookback`` prices after it, so only
+  these are scored again. Long series are cut into chunks that several tasks share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ from pricetide.functions.dates import utc_date, utc_timestamp
 from pricetide.operators.dashboard import rolling_zscore
 from pricetide.schemas import SNAPSHOT_MESSAGE_SCHEMA
 from pricetide.sources.topics import Topic, read_topic
-from pricetide.streaming.sinks import batch_folder, microbatch_sink, write_batch
+from pricetide.streaming.sinks import batch_folder, microbatch_sink, read_latest_versions, write_batch
 
 PRICE_SCHEMA = T.StructType(
     [
@@ -51,6 +53,14 @@ SCORE_SCHEMA = T.StructType(
     PRICE_SCHEMA.fields
     + [T.StructField("z", T.DoubleType()), T.StructField("is_anomaly", T.BooleanType())]
 )
+DAY_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("prices", T.LongType()),
+        T.StructField("changed_by", T.LongType()),
+    ]
+)
 
 
 def snapshot_prices(messages: DataFrame) -> DataFrame:
@@ -87,11 +97,8 @@ def daily_bars(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def price_buckets(prices: DataFrame, interval: str = "1 hour") -> DataFrame:
-    """Count, mean, min, max, first and last price per asset and time bucket.
-
-    Works on a batch or a stream; on a stream, late rows update their bucket.
-    """
+def price_buckets(prices: DataFrame, interval: str = "1 hour", *more: Column) -> DataFrame:
+    """Count, mean, min, max, first and last price per asset and time bucket, and ``more`` aggregates."""
     p, t = F.col("price_usd"), F.col("timestamp")
     agg = prices.groupBy("id", F.window(t, interval).alias("_w")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -100,8 +107,34 @@ def price_buckets(prices: DataFrame, interval: str = "1 hour") -> DataFrame:
         F.max(p).alias("max_price"),
         F.min_by(p, t).alias("first_price"),
         F.max_by(p, t).alias("last_price"),
+        *more,
+    )
+    return agg.select("id", F.col("_w.start").alias("bucket_start"), *agg.columns[2:])
+
+
+def store_prices(batch: DataFrame, prices_table: str, batch_id: int) -> list[date]:
+    """Adds a batch to the price history and returns the UTC days that it touches."""
+    folder = batch_folder(prices_table, batch_id)
+    rows = batch.select(*PRICE_SCHEMA.fieldNames(), utc_date(F.col("timestamp")).alias("day"))
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
+    schema = T.StructType(PRICE_SCHEMA.fields + [T.StructField("day", T.DateType())])
+    written = batch.sparkSession.read.schema(schema).parquet(folder)
+    return [row.day for row in written.select("day").distinct().collect()]
+
+
+def prices_of_days(spark: SparkSession, prices_table: str, days: list[date], batch_id: int) -> DataFrame:
+    """The history's prices of ``days``, each (id, timestamp) once.
+
+    ``is_new`` tells those that no batch before ``batch_id`` had.
+    """
+    schema = T.StructType(
+        PRICE_SCHEMA.fields
+        + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+    )
+    stored = spark.read.schema(schema).parquet(prices_table).where(F.col("day").isin(days))
+    return stored.groupBy("id", "day", "timestamp").agg(
+        F.min("price_usd").alias("price_usd"), (F.min("batch_id") == batch_id).alias("is_new")
     )
-    return agg.select("id", F.col("_w.start").alias("bucket_start"), *BUCKET_SCHEMA.fieldNames()[2:])
 
 
 def live_price_buckets(
@@ -113,123 +146,58 @@ def live_price_buckets(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Maintains per-asset price buckets from the snapshot stream into ``table``."""
+    """Maintains per-asset price buckets from the snapshot stream into ``table``.
+
+    The price history sits beside it (``<table>_prices``). ``interval`` must divide a day.
+    """
     messages = read_topic(
         spark, source, streaming=True, schema=SNAPSHOT_MESSAGE_SCHEMA,
         max_files_per_trigger=max_files_per_trigger,
     )
-    unique = snapshot_prices(messages).dropDuplicates(["id", "timestamp"])
-    buckets = price_buckets(unique, interval)
-    return microbatch_sink(
-        buckets, lambda df, batch_id: write_batch(df, table, batch_id), checkpoint, trigger,
-        output_mode="update",
-    )
-
-
-FIRST_DAY_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("first_day", T.DateType())]
-)
-
+    prices_table = table.rstrip("/") + "_prices"
 
-def _history(spark: SparkSession, prices_table: str) -> DataFrame:
-    """Every batch of the price history, with its ``day`` partition column."""
-    full = T.StructType(
-        PRICE_SCHEMA.fields
-        + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
-    )
-    return spark.read.schema(full).parquet(prices_table)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = store_prices(batch, prices_table, batch_id)
+        prices = prices_of_days(spark, prices_table, days, batch_id)
+        buckets = price_buckets(prices, interval, F.max("is_new").alias("changed"))
+        write_batch(buckets.where("changed").drop("changed"), table, batch_id)
 
+    return microbatch_sink(snapshot_prices(messages), write, checkpoint, trigger)
 
-def _latest_before(rows: DataFrame, lookback: int) -> DataFrame:
-    """Per asset, the ``lookback`` latest rows before its ``_t0``."""
-    latest_first = Window.partitionBy("id").orderBy(F.col("timestamp").desc())
-    before = rows.where(F.col("timestamp") < F.col("_t0"))
-    return before.withColumn("_r", F.row_number().over(latest_first)).where(
-        F.col("_r") <= lookback
-    ).drop("_r")
 
+def days_to_score(days: DataFrame, batch_id: int, lookback: int) -> DataFrame:
+    """The days whose prices ``batch_id`` rescores or needs as context, of ``DAY_SCHEMA`` rows.
 
-def rescore_batch(
-    spark: SparkSession,
-    prices_table: str,
-    scores_table: str,
-    first_days_table: str,
-    batch_id: int,
-    lookback: int = 30,
-    threshold: float = 3.0,
-    context_days: int = 7,
-) -> None:
-    """Rescores the assets touched by batch ``batch_id`` (already in ``prices_table``).
-
-    Every row of a touched asset from the batch's earliest new timestamp ``t0`` on
-    is scored again, with the ``lookback`` rows before ``t0`` as context. The search
-    reads only day partitions from ``context_days`` before the earliest new day; an
-    asset that finds fewer context rows there, and whose first day lies further back,
-    is looked up again over the older days, so the result stays exact.
+    Adds ``first``, the number of the asset's prices before the day. A day counts if
+    fewer than ``lookback`` prices lie between it and a day that the batch changed.
     """
-    history = _history(spark, prices_table).drop("batch_id")
-    new = _history(spark, prices_table).where(F.col("batch_id") == batch_id)
-    starts = new.groupBy("id").agg(F.min("timestamp").alias("_t0"))
-    bounds = starts.agg(utc_date(F.min("_t0")).alias("lo")).first()
-    if bounds is None or bounds.lo is None:
-        return
-    lo = F.date_sub(F.lit(bounds.lo), context_days)
-    recent = history.where(F.col("day") >= lo).join(starts, "id").drop("day")
-    context = _latest_before(recent, lookback)
-    first_days = read_latest_first_days(spark, first_days_table)
-    found = context.groupBy("id").agg(F.count(F.lit(1)).alias("_found"))
-    short = (
-        starts.join(found, "id", "left")
-        .join(first_days, "id", "left")
-        .where(
-            (F.coalesce(F.col("_found"), F.lit(0)) < lookback)
-            & (F.col("first_day") < lo)
-        )
-        .select("id", "_t0")
-    )
-    if short.limit(1).count():
-        older = history.where(F.col("day") < lo).join(short, "id").drop("day")
-        context = _latest_before(context.unionByName(_latest_before(older, lookback)), lookback)
-    affected = recent.where(F.col("timestamp") >= F.col("_t0"))
-    scored = rolling_zscore(
-        context.unionByName(affected), "price_usd", "timestamp", ["id"], lookback, threshold
-    ).where(F.col("timestamp") >= F.col("_t0"))
-    write_batch(scored.select(*SCORE_SCHEMA.fieldNames()), scores_table, batch_id)
-
-
-def read_latest_first_days(spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
-    """Each asset's earliest day in the price history (as of batches before
-    ``before_batch``, when given)."""
-    full = T.StructType(FIRST_DAY_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    if _exists(spark, table):
-        rows = spark.read.schema(full).parquet(table)
-    else:
-        rows = spark.createDataFrame([], full)
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < before_batch)
-    return rows.groupBy("id").agg(F.min("first_day").alias("first_day"))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def record_first_days(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
-    """Writes the assets whose earliest day this batch moves back (or introduces).
-
-    Only new assets and late rows older than an asset's first day add rows, so the
-    table stays about one row per asset.
+    by_day = Window.partitionBy("id").orderBy("day")
+    past = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = by_day.rowsBetween(0, Window.unboundedFollowing)
+    changed = F.col("changed_by") == batch_id
+    placed = days.withColumn("end", F.sum("prices").over(past)).withColumn("first", F.col("end") - F.col("prices"))
+    since = F.col("first") - F.max(F.when(changed, F.col("end"))).over(past)
+    until = F.min(F.when(changed, F.col("first"))).over(ahead) - F.col("end")
+    near = placed.withColumn("gap", F.least(since, until))
+    return near.where(F.col("gap") < lookback).select("id", "day", "first")
+
+
+def score_in_chunks(prices: DataFrame, lookback: int, threshold: float, chunk_rows: int) -> DataFrame:
+    """z-scores of the new prices and of the ``lookback`` prices after each.
+
+    ``prices`` are those of :func:`days_to_score`, with ``first`` and ``is_new``. Every
+    ``chunk_rows`` prices of an asset form a chunk, which also gets the ``lookback``
+    prices before it, so no task sorts a whole series.
     """
-    earliest = batch.groupBy("id").agg(utc_date(F.min("timestamp")).alias("first_day"))
-    known = read_latest_first_days(spark, table, before_batch=batch_id).withColumnRenamed(
-        "first_day", "_known"
-    )
-    moved = earliest.join(known, "id", "left").where(
-        F.col("_known").isNull() | (F.col("first_day") < F.col("_known"))
-    ).select("id", "first_day")
-    write_batch(moved, table, batch_id)
+    in_day = Window.partitionBy("id", "day").orderBy("timestamp")
+    place = F.col("first") + F.row_number().over(in_day) - 1
+    own = F.floor(F.col("place") / chunk_rows)
+    last = F.floor((F.col("place") + lookback) / chunk_rows)
+    chunks = prices.withColumn("place", place).withColumn("chunk", F.explode(F.sequence(own, last)))
+    reach = Window.partitionBy("id", "chunk").orderBy("timestamp").rowsBetween(-lookback, 0)
+    marked = chunks.withColumn("changed", F.max("is_new").over(reach))
+    scored = rolling_zscore(marked, "price_usd", "timestamp", ["id", "chunk"], lookback, threshold)
+    return scored.where(F.col("changed") & (F.col("chunk") == own)).select(*SCORE_SCHEMA.fieldNames())
 
 
 def live_price_anomalies(
@@ -242,28 +210,30 @@ def live_price_anomalies(
     threshold: float = 3.0,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    context_days: int = 7,
+    chunk_rows: int = 100_000,
 ) -> StreamingQuery:
     """Maintains z-score anomaly flags of every snapshot price into ``scores_table``.
 
-    New prices are appended to ``prices_table`` partitioned by day; a small table of
-    each asset's first day sits beside it (``<prices_table>_first_days``).
+    New prices are appended to ``prices_table``. A small table beside it
+    (``<prices_table>_days``) counts each asset's prices by day, which tells the days
+    that hold the context of a new price however far back they lie.
     """
     messages = read_topic(
         spark, source, streaming=True, schema=SNAPSHOT_MESSAGE_SCHEMA,
         max_files_per_trigger=max_files_per_trigger,
     )
-    unique = snapshot_prices(messages).dropDuplicates(["id", "timestamp"])
-    first_days = prices_table.rstrip("/") + "_first_days"
+    days_table = prices_table.rstrip("/") + "_days"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*PRICE_SCHEMA.fieldNames()).withColumn("day", utc_date(F.col("timestamp")))
-        rows.sortWithinPartitions("day", "id").write.mode("overwrite").partitionBy("day").parquet(
-            batch_folder(prices_table, batch_id)
-        )
-        rescore_batch(
-            spark, prices_table, scores_table, first_days, batch_id, lookback, threshold, context_days
+        touched = prices_of_days(spark, prices_table, store_prices(batch, prices_table, batch_id), batch_id)
+        counts = touched.groupBy("id", "day").agg(F.count("*").alias("prices"), F.max("is_new").alias("changed"))
+        changed = counts.where("changed").select("id", "day", "prices", F.lit(batch_id).cast("long").alias("changed_by"))
+        write_batch(changed, days_table, batch_id)
+        needed = days_to_score(
+            read_latest_versions(spark, days_table, DAY_SCHEMA, ["id", "day"]), batch_id, lookback
         )
-        record_first_days(spark, batch, first_days, batch_id)
+        days = [row.day for row in needed.select("day").distinct().collect()]
+        prices = prices_of_days(spark, prices_table, days, batch_id).join(needed, ["id", "day"])
+        write_batch(score_in_chunks(prices, lookback, threshold, chunk_rows), scores_table, batch_id)
 
-    return microbatch_sink(unique, write, checkpoint, trigger)
+    return microbatch_sink(snapshot_prices(messages), write, checkpoint, trigger)

@@ -104,11 +104,11 @@ def test_live_buckets_match_batch_with_late_rows_and_restart(spark):
     got = read_latest_versions(spark, f"{out}/b", live.BUCKET_SCHEMA, ["id", "bucket_start"])
     assert_matches_sql(got, streams.LIVE_PRICE_BUCKETS_SQL, tables_dir("sf0.01"), key=["id", "bucket_start"], rtol=1e-9)
 
-    # context_days=0 makes every batch look further back than its own days for context.
-    for days in (7, 0):
-        a_out = os.path.join(root, f"anom{days}")
+    # Small chunks cut every series, also within the rows that one score looks back on.
+    for rows in (100_000, 50, 7):
+        a_out = os.path.join(root, f"anom{rows}")
         run_to_completion(live.live_price_anomalies(spark, topic, f"{a_out}/p", f"{a_out}/s", f"{a_out}/ck",
-                                                    max_files_per_trigger=1, context_days=days))
+                                                    max_files_per_trigger=1, chunk_rows=rows))
         got = read_latest_versions(spark, f"{a_out}/s", live.SCORE_SCHEMA, ["id", "timestamp"])
         assert_matches_sql(got, streams.LIVE_PRICE_ANOMALIES_SQL, tables_dir("sf0.01"),
                            key=["id", "timestamp"], rtol=1e-7, atol=1e-9)
@@ -121,7 +121,7 @@ def test_live_anomalies_in_order_batches_need_old_days(spark):
         _stage(p, topic_dir, f"p{i}")
     out = os.path.join(root, "anom")
     run_to_completion(live.live_price_anomalies(spark, Topic("snaps", path=topic_dir), f"{out}/p", f"{out}/s",
-                                                f"{out}/ck", max_files_per_trigger=1, context_days=0))
+                                                f"{out}/ck", max_files_per_trigger=1))
     got = read_latest_versions(spark, f"{out}/s", live.SCORE_SCHEMA, ["id", "timestamp"])
     assert_matches_sql(got, streams.LIVE_PRICE_ANOMALIES_SQL, tables_dir("sf0.01"),
                        key=["id", "timestamp"], rtol=1e-7, atol=1e-9)
