@@ -4,6 +4,10 @@ Two generative models give the probability of hashed words and word pairs: one f
 labelled good documents, one from the whole corpus. The log ratio of a document's
 probabilities is its importance weight. Adding Gumbel noise and keeping the k largest
 sums draws k documents without replacement in proportion to their weights.
+
+A few toxic words hardly change that sum, however sure a sign they are. Words and word pairs
+that mark texts labelled toxic are therefore looked for apart, and a document with more
+of them than clean ones have weighs nothing, whatever its length.
 """
 
 from __future__ import annotations
@@ -21,17 +25,35 @@ from pricetide.llm.storage import stored, table
 BUCKETS = 1 << 16
 # The target model is fitted on at most so many labelled documents.
 LABELLED = 20_000
-# Share of the labelled good documents whose weight the sample must reach.
+# Share of the labelled good documents whose weight the sample must reach, and share of them
+# that must not count as toxic.
 RECALL = 0.99
 PRIOR = 3.0
+# A sign of toxic text is at least so many times as frequent there as in clean text.
+TOXIC_RATIO = 3.0
+WITHOUT_PUNCTUATION = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def _ngram_hashes(words: list[bytes]) -> np.ndarray:
+    """A hash of each word and of each pair of neighbours."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+    return np.concatenate([hashes, pairs])
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:
     """The hash bucket of each lower-case word and of each pair of neighbours."""
     words = text.encode("utf-8").lower().split() if text else []
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
-    return (np.concatenate([hashes, pairs]) >> np.uint64(48)).astype(np.int64)
+    return (_ngram_hashes(words) >> np.uint64(48)).astype(np.int64)
+
+
+def spoken_ngrams(text: str | None) -> np.ndarray:
+    """Full hashes of the lower-case words and pairs without ASCII punctuation.
+
+    Buckets would not do here: a long text fills so many that it meets any sign by chance.
+    """
+    words = text.encode("utf-8").lower().translate(WITHOUT_PUNCTUATION).split() if text else []
+    return _ngram_hashes(words).view(np.int64)
 
 
 def _bucket_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,15 +93,55 @@ def good_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     return docs.join(F.broadcast(good), "doc_id")
 
 
-def importance_weight(spark: SparkSession, per_bucket: np.ndarray) -> Column:
-    """Log ratio of the probabilities of ``text`` under the two models; 0 without words."""
-    ratios = spark.sparkContext.broadcast(per_bucket)
+def toxic_signs(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> pd.Series:
+    """Log ratio of each sign's frequency in toxic to that in clean texts, by ascending hash.
+
+    Up to ``most`` labelled documents of each kind are compared by the number of texts that
+    have the word or pair. Equal texts count once, so a much copied one makes no signs.
+    """
+    known = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
+             .agg(F.max("toxic").alias("toxic")))
+    kinds = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for kind in (0, 1)]
+    texts = docs.join(F.broadcast(kinds[0].union(kinds[1])), "doc_id").groupBy("digest").agg(
+        F.first("text").alias("text"), F.max("toxic").cast("long").alias("toxic"))
+
+    @F.pandas_udf("array<long>")
+    def distinct_ngrams(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(spoken_ngrams(t)) for t in texts], dtype=object)
+
+    texts = stored(texts.select("toxic", distinct_ngrams("text").alias("ngrams")), "quality-toxic")
+    n_toxic, n_clean = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    if not n_toxic or not n_clean:
+        return pd.Series(dtype=float, index=pd.Index([], dtype=np.int64))
+    ratio = (F.sum("toxic") + PRIOR) / (F.sum(1 - F.col("toxic")) * (n_toxic / n_clean) + PRIOR)
+    signs = (texts.select("toxic", F.explode("ngrams").alias("ngram")).groupBy("ngram")
+             .agg(ratio.alias("ratio")).where(F.col("ratio") >= TOXIC_RATIO).toPandas())
+    return np.log(signs.set_index("ngram")["ratio"]).sort_index()
+
+
+def judge_text(spark: SparkSession, per_bucket: np.ndarray, signs: pd.Series) -> Column:
+    """A struct of two measures of ``text``, both 0 without words.
+
+    ``log_ratio`` is that of its probabilities under the two models, ``toxicity`` the sum
+    over the different ``signs`` in it.
+    """
+    model = spark.sparkContext.broadcast((per_bucket, signs.index.to_numpy(np.int64), signs.to_numpy(float)))
+
+    @F.pandas_udf("log_ratio double, toxicity double")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        ratios, ngrams, strengths = model.value
+
+        def toxicity(text: str | None) -> float:
+            if not len(ngrams):
+                return 0.0
+            own = spoken_ngrams(text)
+            places = np.minimum(np.searchsorted(ngrams, own), len(ngrams) - 1)
+            return float(strengths[np.unique(places[ngrams[places] == own])].sum())
 
-    @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(ratios.value[ngram_buckets(t)].sum()) for t in texts], dtype=float)
+        return pd.DataFrame({"log_ratio": [float(ratios[ngram_buckets(t)].sum()) for t in texts],
+                             "toxicity": [toxicity(t) for t in texts]}, dtype=float)
 
-    return weigh("text")
+    return judge("text")
 
 
 def sampling_key(weight: Column, digest: Column, seed: int) -> Column:
@@ -123,24 +185,37 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> t
     ``doc_id, digest`` (of the text), ``log_weight, sampling_key, kept``. The condition
     tells the same from the rows of ``docs`` themselves, so texts need no join.
 
-    Half of the labelled good documents fit the target model. k is the number of documents
-    that weigh as much as all but a few of the other half. Null and empty texts weigh 0. Equal rows get equal noise and stay or go
-    together. Without a labelled good document nothing can be judged and all stay.
+    Half of the labelled documents fit the models. Of the good ones in the other half, all
+    but a few show less toxicity than the level from which a document weighs nothing (a
+    ``log_weight`` of minus infinity). k is the number of documents that weigh as much as
+    all but a few of these good ones. Null and empty texts weigh 0. Equal rows get equal
+    noise and stay or go together. Without a labelled good document nothing can be judged
+    and all stay.
     """
     texts = docs.select("doc_id", "text", F.md5("text").alias("digest"))
     fitted = F.xxhash64(F.lit(seed), "doc_id") % 2 == 0
     target = ngram_counts(good_documents(texts, labels).where(fitted))
-    weight = importance_weight(docs.sparkSession, log_ratios(target, ngram_counts(texts)))
-    scores = stored(texts.select("doc_id", "digest", weight.alias("log_weight")), "quality-weights")
-    key = sampling_key(F.col("log_weight"), F.col("digest"), seed)
-    least = good_documents(scores, labels).where(~fitted).agg(F.percentile("log_weight", F.lit(1 - RECALL))).first()[0]
+    signs = toxic_signs(texts.where(fitted), labels)
+    judged = judge_text(docs.sparkSession, log_ratios(target, ngram_counts(texts)), signs)
+    scores = stored(texts.select("doc_id", "digest", judged.alias("judged")), "quality-weights")
+
+    def all_but_few(measure: str, share: float) -> float | None:
+        return good_documents(scores, labels).where(~fitted).agg(F.percentile(measure, F.lit(share))).first()[0]
+
+    level, least = all_but_few("judged.toxicity", RECALL), all_but_few("judged.log_ratio", 1 - RECALL)
+
+    def weight(judged: Column) -> Column:
+        return F.when(judged["toxicity"] > level, float("-inf")).otherwise(judged["log_ratio"])
+
     if least is None:
-        threshold = float("-inf")
-    else:
+        level, threshold = float("inf"), float("-inf")
+    scores = scores.select("doc_id", "digest", weight(F.col("judged")).alias("log_weight"))
+    scores = scores.withColumn("sampling_key", sampling_key(F.col("log_weight"), F.col("digest"), seed))
+    if least is not None:
         k = scores.where(F.col("log_weight") >= least).count()
-        threshold = largest_threshold(scores.select(key.alias("key")), k)
-    scores = scores.withColumn("sampling_key", key).withColumn("kept", F.col("sampling_key") >= threshold)
-    return scores, sampling_key(weight, F.md5("text"), seed) >= threshold
+        threshold = largest_threshold(scores.where(F.col("log_weight") > float("-inf")).select("sampling_key"), k)
+    kept = F.col("sampling_key") >= threshold
+    return scores.withColumn("kept", kept), sampling_key(weight(judged), F.md5("text"), seed) >= threshold
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

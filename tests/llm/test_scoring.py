@@ -38,6 +38,17 @@ def test_quality_sample_keeps_what_reads_like_good_text(spark, documents):
     assert quality_resampling.resample_by_quality(docs, labels.limit(0))[0].where("kept").count() == 405
 
 
+def test_quality_sample_leaves_out_toxic_texts_of_any_length(spark, documents):
+    # Made-up texts: every fifth reads like the others but for two toxic words.
+    good = [f"good{i}" for i in range(50)]
+    docs = documents([(i, sentence(i, good, 30 + i % 7 * 300) + (" Toxic1, toxic2!" if i % 5 == 0 else "")) for i in range(400)])
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    scores, drawn = quality_resampling.resample_by_quality(docs, labels)
+    kept = {r.doc_id for r in scores.where("kept").collect()}
+    assert {r.doc_id for r in docs.where(drawn).collect()} == kept
+    assert not any(i % 5 == 0 for i in kept) and sum(i >= 200 for i in kept) >= 150
+
+
 @pytest.mark.parametrize("k", [1, 7, 50, 99, 100])
 def test_largest_threshold_is_exact(spark, k):
     values = sorted((random.Random(i).choice([1.0, i * 0.37, -i ** 3]) for i in range(100)), reverse=True)
