@@ -1,8 +1,8 @@
 """Finding credentials in text, with a random forest against false positives.
 
-Long words with digits are candidates. What a pattern alone cannot tell, how a value is
-built and which words stand next to it often can: a random forest learns that from
-labelled findings.
+Long values with digits are candidates, and any value that a credential name announces. What
+a pattern alone cannot tell, how a value is built and which words stand next to it often
+can: a random forest learns that from labelled findings.
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ from pricetide.llm.words import let, words_of
 SHORTEST = 12
 # Words that announce a credential, and formats that providers publish for theirs.
 CREDENTIAL_NAMES = "pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|bearer|credential"
+# The end of a text that announces the next value: such a name, then a sign of assignment.
+ANNOUNCED = rf"(?i)({CREDENTIAL_NAMES})s?([_.-]\w*)?[\"'`)\]\s]*([=:>]+|\bis)[\"'`(\[{{\s]*$"
+# What separates the values of a word. The signs of the second kind may also stand in a
+# value; they end it only where a quote or another name follows.
+BETWEEN = r"=:\"'`()<>{}\[\]\s"
+NEXT_NAME = r"[,;&?|](?=[\"'`]|[\w.$-]+[\"'`]?[=:])"
+PIECE = f"((?:{NEXT_NAME}|[{BETWEEN}])*(?:(?!{NEXT_NAME})[^{BETWEEN}])+)"
 KNOWN_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,}|xox[abpr]-[A-Za-z0-9-]{10,})$"
 # Values that are something else: numbers, addresses, dates and mail addresses.
 HARMLESS = r"^[0-9.,:/+()-]+$|@|^(www\.|https?)|\.(com|org|net|html?)\b"
@@ -32,26 +39,48 @@ FEATURES = ["length", "digits", "capitals", "kinds", "turns", "variety", "dictio
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Columns ``doc_id, digest, word_no, value, name, before, after``: words that may hold a secret.
+    """Values that may be a secret, with the columns ``doc_id, digest, word_no, value_no, value,
+    name, before, after, announced``.
 
-    ``digest`` is that of the text, ``value`` the word after any ``name=`` or quotes.
+    ``digest`` is that of the text. A word like ``name=value&name=value`` has several values,
+    numbered by ``value_no``; ``name`` is what stands before the value in the word.
     """
 
-    def long_ones(words: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: (
-            F.length(F.get(words, i)) >= SHORTEST) & F.get(words, i).rlike("[0-9]"))
-        return F.transform(places, lambda i: F.struct(
-            i.alias("word_no"), F.regexp_replace(F.get(words, i), "[^A-Za-z0-9]+$", "").alias("word"),
+    def places(words: Column) -> Column:
+        def found(named: Column) -> Column:
+            return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (
+                (F.length(F.get(words, i)) >= SHORTEST) & F.get(words, i).rlike("[0-9]"))
+                | F.get(named, i) | F.coalesce(F.get(named, i - 1), F.lit(False))
+                | F.coalesce(F.get(named, i - 2), F.lit(False)) | F.get(words, i).contains("://"))
+
+        named = let(F.transform(words, lambda w: w.rlike(f"(?i){CREDENTIAL_NAMES}")), found)
+        return F.transform(F.when(F.size(words) > 0, named), lambda i: F.struct(
+            i.alias("word_no"), F.get(words, i).alias("word"),
             F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)).alias("before"),
             F.get(words, i + 1).alias("after")))
 
     # The outer explode keeps the optimizer from splitting every text a second time for a filter.
-    long_words = docs.select("doc_id", F.md5("text").alias("digest"), F.explode_outer(
-        let(words_of(F.col("text")), long_ones)).alias("found")).select("doc_id", "digest", "found.*")
-    return long_words.select(
-        "doc_id", "digest", "word_no", F.regexp_extract("word", r"([^=:\"'(<]*)$", 1).alias("value"),
-        F.regexp_extract("word", r"^(.*?)[=:\"'(<]", 1).alias("name"), "before", "after"
-    ).where((F.length("value") >= SHORTEST) & F.col("value").rlike("[0-9]"))
+    words = docs.select("doc_id", F.md5("text").alias("digest"), F.explode_outer(
+        let(words_of(F.col("text")), places)).alias("found")).select("doc_id", "digest", "found.*")
+    # In name:value@host of an address, the value is a password.
+    named = F.regexp_replace("word", "(://[^/@:]*):([^/@]+)@", "$1 password:$2 ")
+
+    def values(pieces: Column) -> Column:
+        def bare(piece: Column) -> Column:
+            return F.regexp_replace(piece, f"^[{BETWEEN},;&?|]+", "")
+
+        return F.transform(pieces, lambda piece, i: F.struct(
+            i.alias("value_no"), F.regexp_replace(bare(piece), "[^A-Za-z0-9]+$", "").alias("value"),
+            F.coalesce(bare(F.get(pieces, i - 1)), F.lit("")).alias("name"),
+            F.regexp_extract(piece, f"^[{BETWEEN},;&?|]*", 0).alias("link")))
+
+    found = words.select("doc_id", "digest", "word_no", "before", "after", F.explode_outer(
+        let(F.regexp_extract_all(named, F.lit(PIECE), F.lit(1)), values)).alias("v"))
+    announced = F.concat(F.when(F.col("v.name") == "", F.concat("before", F.lit(" "))).otherwise(""),
+                         "v.name", "v.link").rlike(ANNOUNCED)
+    return found.select("doc_id", "digest", "word_no", "v.value_no", "v.value", "v.name", "before", "after",
+                        announced.alias("announced")).where(
+        (F.col("value") != "") & (F.col("announced") | (F.length("value") >= SHORTEST) & F.col("value").rlike("[0-9]")))
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
@@ -77,7 +106,7 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
             text = F.regexp_replace(text, f"[{kind}]+", letter)
         return text
 
-    keys = ["digest", "word_no"]
+    keys = ["digest", "word_no", "value_no"]
     parts = found.select(*keys, length.alias("length"), F.explode(
         F.regexp_extract_all(F.lower(value), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
     covered = (parts.distinct().join(F.broadcast(dictionary), "word").groupBy(*keys)
@@ -101,11 +130,14 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     """Labels the findings that need no judgement; the others keep a null ``label``.
 
     1: a published credential format, or a random-looking value assigned to a credential
-    name. 0: numbers, web and mail addresses, and words of the dictionary.
+    name, or letters and digits that such a name announces. 0: numbers, web and mail
+    addresses, and words of the dictionary.
     """
+    mixed = F.col("announced") & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     random = (F.col("turns") > 0.3) & (F.col("dictionary") < 0.3)
-    harmless = F.col("value").rlike(HARMLESS) | (F.col("dictionary") > 0.6)
-    secret = F.col("value").rlike(KNOWN_FORMATS) | (random & (F.col("named") == 1) & (F.col("assigned") == 1))
+    # People build passwords from words, so the dictionary clears no mixed value.
+    harmless = F.col("value").rlike(HARMLESS) | ((F.col("dictionary") > 0.6) & ~mixed)
+    secret = F.col("value").rlike(KNOWN_FORMATS) | mixed | (random & (F.col("named") == 1) & (F.col("assigned") == 1))
     return found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
 
 
@@ -141,14 +173,30 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret that :func:`scan_secrets` finds in ``text`` replaced by ``mask``.
 
-    All rows and columns stay; ``n_chars``, if there, follows the text.
+    Long values with digits are masked wherever the text has them. Others could be ordinary
+    words elsewhere and are masked only in the word where they were found. All rows and
+    columns stay; ``n_chars``, if there, follows the text.
     """
+    unmistakable = (F.length("value") >= SHORTEST) & F.col("value").rlike("[0-9]")
+    entry = F.struct(F.length("value").alias("length"), "value", "word_no")
     found = scan_secrets(docs).where("is_secret").groupBy("digest").agg(
-        F.collect_set(F.struct(F.length("value").alias("length"), "value")).alias("values"))
+        F.collect_set(F.when(unmistakable, entry)).alias("values"),
+        F.collect_set(F.when(~unmistakable, entry)).alias("placed"))
     joined = docs.alias("d").join(found.alias("f"), F.md5(F.col("d.text")) == F.col("f.digest"), "left")
-    longest_first = F.sort_array(F.col("f.values"), asc=False)
+    literal_mask = F.lit(mask.replace("\\", "\\\\").replace("$", "\\$"))
+
+    def mask_once(word: Column, v: Column) -> Column:
+        quoted = F.replace(v["value"], F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+        return F.regexp_replace(word, F.concat(
+            F.lit("(?<![A-Za-z0-9])\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])")), literal_mask)
+
+    # Each word with the blanks before it, so that joining them gives the text again.
+    words = F.regexp_extract_all("d.text", F.lit(r"([ \t\n\x0B\f\r]*[^ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+)"), F.lit(1))
+    placed = F.when(F.size("f.placed") == 0, F.col("d.text")).otherwise(F.array_join(F.transform(
+        words, lambda word, i: F.aggregate(F.filter(
+            F.sort_array("f.placed", asc=False), lambda v: v["word_no"] == i), word, mask_once)), ""))
     masked = F.when(F.col("f.digest").isNull(), F.col("d.text")).otherwise(F.aggregate(
-        longest_first, F.col("d.text"), lambda text, v: F.replace(text, v["value"], F.lit(mask))))
+        F.sort_array("f.values", asc=False), placed, lambda text, v: F.replace(text, v["value"], F.lit(mask))))
     changed = {"text": masked}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("f.digest").isNull(), F.col("d.n_chars")).otherwise(

@@ -104,6 +104,24 @@ def test_secrets_are_found_and_masked(documents):
     assert secret_scan.scan_secrets(docs.where("doc_id >= 100")).where("is_secret").count() == 0
 
 
+def test_every_value_of_a_word_can_be_a_secret(documents):
+    # All credentials are made up for this test.
+    keys = [hashlib.sha1(str(i).encode()).hexdigest()[:24] for i in range(40)]
+    forms = ['set {"api_key":"%s","region":"eu"} here', "see https://a.example/x?token=%s&state=1 now",
+             "at postgres://app:%s@db.host:5432/main\n", "token = '%s' and\tmore"]
+    rows = [(i, forms[i % 4] % key) for i, key in enumerate(keys)]
+    rows += [(100 + i, f"call 55501234567{i:02} or mail someone{i}@mail.example.com") for i in range(30)]
+    short = ["  the hunter%d has\n password=hunter%d \n", 'a {"password":"hunter%d","user":"x"} b', "db_password: hunter%d"]
+    rows += [(200 + i, short[i % 3].replace("%d", str(2000 + i))) for i in range(9)]
+    rows += [(300, "token=xKqWvbzRtuPl end"), (301, "author=Smith has max_tokens=4096")]
+    texts = {r.doc_id: r.text for r in secret_scan.mask_secrets(documents(rows)).collect()}
+    assert [texts[i] for i in range(40)] == [forms[i % 4] % "[secret]" for i in range(40)]
+    assert all(texts[i] == text for i, text in rows if 100 <= i < 200 or i == 301)
+    assert texts[200] == "  the hunter2000 has\n password=[secret] \n"
+    assert texts[201] == 'a {"password":"[secret]","user":"x"} b' and texts[202] == "db_password: [secret]"
+    assert texts[300] == "token=[secret] end"
+
+
 def test_mix_meets_targets(documents):
     rows = [(i, "w " * (i % 50), "abcd"[i % 4] if i % 9 else None) for i in range(300)]
     rows += [(900, "w " * 20, "tiny"), (901, None, "none")]
