@@ -1,9 +1,10 @@
 """Benchmark items that stand in documents, whole or slightly changed.
 
-Windows as long as an item get a SimHash fingerprint of their word shingles. Fingerprints
-within the radius must agree in at least one of radius + 1 blocks, so an equality join on
-blocks finds them all. The exact similarity of the weighted shingles then decides. Only
-windows that share a shingle with some item are looked at; others have similarity zero.
+Windows as long as an item, or whole texts that are shorter, get a SimHash fingerprint of
+their word shingles. Fingerprints within the radius must agree in at least one of
+radius + 1 blocks, so an equality join on blocks finds them all. The exact similarity of
+the weighted shingles then decides. Only windows that share a shingle with some item are
+looked at; others have similarity zero.
 """
 
 from __future__ import annotations
@@ -88,6 +89,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns ``doc_id, digest`` (MD5 of the text), ``item_id, first_word, n_words`` and
     ``similarity`` of the item's best window in the text, one row per document and item.
+    A window is as long as the item, or the whole text if that is shorter.
     Case is ignored. Null texts hold nothing; items of fewer than five words are too
     short to be told from ordinary text and match nothing. Repeated rows count once,
     repeated items each under their own id.
@@ -109,10 +111,12 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         "digest", "place", F.explode("lengths").alias("n_words")).groupBy("digest").agg(
         F.collect_set(F.struct("n_words", "place")).alias("seeds")), "benchmark-seeds")
 
-    # All windows of an item's length that cover a shared shingle and lie within the text.
+    # All windows of an item's length that cover a shared shingle and lie within the text. A
+    # shorter text is one window itself, unless it has too few shingles to be similar enough.
     def around(seed: Column, size: Column) -> Column:
-        first = F.greatest(F.lit(0), seed["place"] - seed["n_words"] + SHINGLE)
-        last = F.least(seed["place"], size - seed["n_words"])
+        whole = (size < seed["n_words"]) & ((size - SHINGLE + 1) / (seed["n_words"] - SHINGLE + 1) >= SIMILARITY)
+        first = F.when(whole, 0).otherwise(F.greatest(F.lit(0), seed["place"] - seed["n_words"] + SHINGLE))
+        last = F.when(whole, 0).otherwise(F.least(seed["place"], size - seed["n_words"]))
         return F.when(first <= last, F.transform(F.sequence(first, F.greatest(first, last)), lambda start: F.struct(
             start.alias("first_word"), seed["n_words"].alias("n_words")))).otherwise(
             F.array().cast("array<struct<first_word:int,n_words:int>>"))
@@ -139,7 +143,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     similarity = F.when(near, F.when(first_block == F.col("block"), weighted_similarity("window", "hashes")))
     return (pairs.withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "digest", "item_id").agg(F.max(F.struct(
-                "similarity", (-F.col("first_word")).alias("place"), "n_words")).alias("best"))
+                "similarity", (-F.col("first_word")).alias("place"),
+                (F.size("window") + SHINGLE - 1).alias("n_words"))).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.place")).alias("first_word"), "best.n_words",
                     "best.similarity", "digest"))
 

@@ -106,12 +106,13 @@ def test_benchmark_passages(spark, documents):
     end[-1] = "other"  # one shingle changes: similarity 35 / 37
     rows = [(1, " ".join(passage(9, 500) + passage(1, 40) + passage(8, 20)).upper()), (2, " ".join(edited)),
             (3, " ".join(end)), (4, None), (5, ""), (6, " ".join(passage(2, 15) + passage(1, 40))),
-            (7, " ".join(passage(7, 900)))]
+            (7, " ".join(passage(7, 900))), (8, " ".join(passage(1, 40)[:-1])), (9, " ".join(passage(1, 40)[4:-3])),
+            (10, " ".join(passage(1, 40)[:32]))]  # 35, 29 and 28 of 36 shingles
     table = spark.createDataFrame(items, "item_id long, text string")
     found = benchmark_passages.find_benchmark_passages(documents(rows), table).collect()
     places = {(r.doc_id, r.item_id): (r.first_word, r.n_words, round(r.similarity, 6)) for r in found}
     assert places == {(1, 1): (500, 40, 1.0), (3, 1): (0, 40, round(35 / 37, 6)), (6, 1): (15, 40, 1.0),
-                      (6, 2): (0, 15, 1.0)}
+                      (6, 2): (0, 15, 1.0), (8, 1): (0, 39, round(35 / 36, 6)), (9, 1): (0, 33, round(29 / 36, 6))}
 
 
 @pytest.mark.parametrize("operator", [
