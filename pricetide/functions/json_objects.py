@@ -1,4 +1,4 @@
-"""Telling valid JSON objects from text that a lenient parser would still accept."""
+"""Telling valid JSON from text that a lenient parser would still accept."""
 
 from __future__ import annotations
 
@@ -8,14 +8,27 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def json_object(value: Column) -> Column:
-    """The members of the one JSON object that ``value`` holds, as key-to-text map.
+def _only_element(value: Column, kind: str) -> Column:
+    """``value`` as array of at most one element of ``kind``; null if it is not valid to its end.
 
-    Null if the text is null, cut off, not an object, or goes on after the object. Read as
-    an array's only element, the text has to be valid up to its end.
+    The lambda names the parsed array twice and still has it parsed only once.
     """
-    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", _STRICT)
-    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    elements = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{kind}>", _STRICT)
+    return F.get(F.filter(F.array(elements), lambda e: F.size(e) == 1), F.lit(0))
+
+
+def json_object(value: Column, kind: str = "map<string,string>") -> Column:
+    """The one JSON object that ``value`` holds, as ``kind``: by default its members as text.
+
+    Null if the text is null, cut off, not an object, or goes on after the object. Members
+    that do not fit their type are null.
+    """
+    return F.get(_only_element(value, kind), F.lit(0))
+
+
+def is_json(value: Column) -> Column:
+    """Whether the text is one valid JSON value of any kind."""
+    return _only_element(value, "string").isNotNull()
 
 
 def parsed_once(parsed: Column) -> Column:

@@ -2,9 +2,8 @@
 
 A response is parsed once with the declared nested schema; unknown keys are
 skipped by the parser, and key names match case-sensitively, so an ``asset`` object
-spelled in lower case is not read. A value of the wrong type nulls only that field.
-A strict parse into a map tells text that is not one JSON object from a valid response
-that lacks fields.
+spelled in lower case is not read. A value of the wrong type nulls only that field. Only
+text that gives no object is read a second time, to tell broken JSON from other values.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import utc_timestamp
-from pricetide.functions.json_objects import json_object, parsed_once
+from pricetide.functions.json_objects import is_json, json_object, parsed_once
 from pricetide.schemas import HOURLY_MEASURES, SNAPSHOT_MEASURES, SNAPSHOT_PAYLOAD_SCHEMA
 
 OK = "ok"
@@ -23,39 +22,26 @@ MISSING_FIELD = "missing_field"
 
 
 def parse_snapshot_payload(value: Column) -> Column:
-    return F.from_json(
-        value,
-        SNAPSHOT_PAYLOAD_SCHEMA,
-        {"columnNameOfCorruptRecord": "_corrupt_record", "allowNonNumericNumbers": "true"},
-    )
-
-
-def snapshot_is_malformed(value: Column) -> Column:
-    """True when the text is null or not one valid JSON object."""
-    return json_object(value).isNull()
+    """The response under the declared schema; null unless ``value`` is one JSON object."""
+    return json_object(value, SNAPSHOT_PAYLOAD_SCHEMA.simpleString())
 
 
 def snapshot_status(parsed: Column, value: Column) -> Column:
     """'malformed', 'error_response', 'missing_field' or 'ok'.
 
     A response is ok when it holds non-null ``status.timestamp`` and
-    ``data.Asset.id``. Of the others, an error response has a ``status.error_code``, be it null.
+    ``data.Asset.id``. Of the others, an error response has a ``status.error_code``, be it
+    null; malformed is only what is no valid JSON at all.
     """
     ok = parsed["status"]["timestamp"].isNotNull() & parsed["data"]["Asset"]["id"].isNotNull()
-    error = F.map_contains_key(_member(json_object(value), "status"), "error_code")
     return (
-        F.when(snapshot_is_malformed(value), F.lit(MALFORMED))
-        .when(ok, F.lit(OK))
-        .when(error, F.lit(ERROR_RESPONSE))
-        .otherwise(F.lit(MISSING_FIELD))
+        F.when(ok, F.lit(OK))
+        .when(F.map_contains_key(parsed["status"], "error_code"), F.lit(ERROR_RESPONSE))
+        .when(parsed.isNotNull() | is_json(value), F.lit(MISSING_FIELD))
+        .otherwise(F.lit(MALFORMED))
     )
 
 
-def _member(parent: Column, key: str) -> Column:
-    """The object under ``key``, as key-to-text map; null if there is none."""
-    return F.from_json(F.try_element_at(parent, F.lit(key)), "map<string,string>")
-
-
 def with_snapshot_payload(messages: DataFrame) -> DataFrame:
     """Adds the parsed response ``_snap`` and its ``status``."""
     parsed = messages.select("*", parsed_once(parse_snapshot_payload(F.col("value"))).alias("_snap"))
@@ -96,23 +82,21 @@ def snapshot_quarantine(messages: DataFrame) -> DataFrame:
     return bad.select("msg_id", "value", F.col("status").alias("reason"))
 
 
-def snapshot_presence_status(value: Column) -> Column:
-    """Validation by key presence: 'malformed', 'missing_field' or 'ok'.
+def snapshot_presence_status(messages: DataFrame) -> DataFrame:
+    """``messages`` with a ``status`` by key presence: 'malformed', 'missing_field' or 'ok'.
 
     Required keys are ``status.timestamp``, ``data.Asset.id`` and ``data.market_data``;
     a key present with a null value counts as present, and error responses (which
-    lack ``data``) are 'missing_field'. Objects are read as key-to-text maps so that
-    presence and null stay apart.
+    lack ``data``) are 'missing_field'. Anything but one JSON object is malformed.
     """
-    top = json_object(value)
-    data = _member(top, "data")
+    members = json_object(F.col("value"), "struct<status:map<string,string>,data:map<string,string>>")
+    parsed = messages.select("*", parsed_once(members).alias("_members"))
+    data = F.col("_members.data")
+    asset = F.from_json(F.try_element_at(data, F.lit("Asset")), "map<string,string>")
     present = (
-        F.coalesce(F.map_contains_key(_member(top, "status"), "timestamp"), F.lit(False))
-        & F.coalesce(F.map_contains_key(_member(data, "Asset"), "id"), F.lit(False))
-        & F.coalesce(F.map_contains_key(data, "market_data"), F.lit(False))
-    )
-    return (
-        F.when(top.isNull(), F.lit(MALFORMED))
-        .when(~present, F.lit(MISSING_FIELD))
-        .otherwise(F.lit(OK))
+        F.map_contains_key("_members.status", "timestamp")
+        & F.map_contains_key(data, "market_data")
+        & F.map_contains_key(asset, "id")
     )
+    status = F.when(F.col("_members").isNull(), F.lit(MALFORMED)).when(present, F.lit(OK)).otherwise(F.lit(MISSING_FIELD))
+    return parsed.withColumn("status", status).drop("_members")

@@ -88,18 +88,10 @@ SNAPSHOT_RECORD_SCHEMA = T.StructType(
 
 # The nested response as parsed from the wire. Unknown keys are ignored; key names
 # are matched case-sensitively, so a lower-case "asset" object is not read.
+# The status is a map, which tells an absent error code from a null one.
 SNAPSHOT_PAYLOAD_SCHEMA = T.StructType(
     [
-        T.StructField(
-            "status",
-            T.StructType(
-                [
-                    T.StructField("timestamp", T.StringType()),
-                    T.StructField("error_code", T.StringType()),
-                    T.StructField("error_message", T.StringType()),
-                ]
-            ),
-        ),
+        T.StructField("status", T.MapType(T.StringType(), T.StringType())),
         T.StructField(
             "data",
             T.StructType(
@@ -123,7 +115,6 @@ SNAPSHOT_PAYLOAD_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.bar_payloads import bar_status, number, parse_bar_payload
 from pricetide.functions.dates import calendar_date, utc_timestamp
-from pricetide.functions.snapshot_payloads import with_snapshot_payload
+from pricetide.functions.snapshot_payloads import (
+    snapshot_flatten, snapshot_presence_status, snapshot_quarantine, with_snapshot_payload,
+)
+from pricetide.plans.messages import parse_dates
 from pricetide.sources.topics import Topic, kafka_records, read_topic
 
 BAR = '{"Date":"2022-01-03","Open":1,"High":2,"Low":1,"Close":2,"Adj Close":2,"Volume":5}'
@@ -37,12 +40,53 @@ def test_bar_payload_must_be_one_json_object(spark, value, status):
     ('{"status":{"timestamp":"t"},"data":{"Asset":', "malformed"),
     ('{"status":{"timestamp":"t"},"data":{"Asset":{"id":"a"},"market_data":{"price_usd":tru}}}', "malformed"),
     ('{"status":"x"}', "missing_field"),
+    ("{}", "missing_field"),
+    ("[1]", "missing_field"),
+    ("3", "missing_field"),
+    ("null", "missing_field"),
+    ('"x"', "missing_field"),
+    ("x", "malformed"),
+    ("", "malformed"),
+    (" ", "malformed"),
+    ("1 2", "malformed"),
+    ("1,2", "malformed"),
+    (None, "malformed"),
 ])
 def test_snapshot_status(spark, value, status):
     df = spark.createDataFrame([(value,)], "value string")
     assert with_snapshot_payload(df).first()["status"] == status
 
 
+@pytest.mark.parametrize("value, status", [
+    ('{"status":{"timestamp":null},"data":{"Asset":{"id":null},"market_data":null}}', "ok"),
+    ('{"status":{"timestamp":"t"},"data":{"Asset":{"id":"a"}}}', "missing_field"),
+    ('{"status":{"timestamp":"t"},"data":{"asset":{"id":"a"},"market_data":{}}}', "missing_field"),
+    ('{"status":{"timestamp":"t"},"data":{"Asset":{"name":"id"},"market_data":{}}}', "missing_field"),
+    ('{"status":{"error_code":1}}', "missing_field"),
+    ("[1]", "malformed"), ("null", "malformed"), ('{"status":', "malformed"), (None, "malformed"),
+])
+def test_snapshot_keys_may_hold_null(spark, value, status):
+    df = spark.createDataFrame([(value,)], "value string")
+    assert snapshot_presence_status(df).first()["status"] == status
+
+
+def test_dates_of_valid_json_that_is_no_object(spark, tmp_path):
+    bars = [(i, v) for i, v in enumerate([BAR, "[1]", "3", "null", '"x"', "{}", "x", None, BAR[:-4]])]
+    record = ["'t' topic", "0 kafka_partition", "msg_id kafka_offset", "value", "timestamp_ntz'2023-01-10 12:00:00' published_at"]
+    rows = spark.createDataFrame(bars, "msg_id long, value string")
+    rows.selectExpr("msg_id", "cast(null as string) msg_key", *record).write.parquet(str(tmp_path / "bar_messages.parquet"))
+    rows.selectExpr("msg_id", *record).write.parquet(str(tmp_path / "snapshot_messages.parquet"))
+    found = {(r.source, r.msg_id): r.raw for r in parse_dates(spark, str(tmp_path)).collect()}
+    assert found == {(s, i): "2022-01-03" if (s, i) == ("bar", 0) else None for s in ("bar", "snapshot") for i in range(6)}
+
+
+def test_each_snapshot_is_parsed_at_most_twice(spark):
+    df = spark.createDataFrame([("{}", 1)], "value string, msg_id long")
+    for result in (snapshot_flatten(df), snapshot_quarantine(df), snapshot_presence_status(df)):
+        optimized = result._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= optimized.count("from_json") <= 2
+
+
 def test_numbers_and_dates(spark):
     texts = spark.createDataFrame([("12.5",), ("1d",), ("NaN",), ("-3e2",)], "t string")
     assert [r[0] for r in texts.select(number(F.col("t"))).collect()] == [12.5, None, None, -300.0]
