@@ -26,6 +26,11 @@ def utc_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(zoned)
 
 
+def utc_wall_time(time: Column) -> Column:
+    """A time without zone as the timestamp it means in UTC, whatever the session time zone."""
+    return F.to_timestamp(F.concat(time.cast("timestamp_ntz").cast("string"), F.lit("Z")))
+
+
 def utc_date(ts: Column) -> Column:
     """The calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetide.functions.dates import utc_wall_time
 from pricetide.schemas import BAR_MESSAGE_SCHEMA, SNAPSHOT_MESSAGE_SCHEMA
 
 
@@ -118,7 +119,7 @@ def kafka_records(messages: DataFrame) -> DataFrame:
         F.col("kafka_offset").alias("offset"),
         key.alias("key"),
         F.col("value").cast("string").alias("value"),
-        F.to_timestamp(F.concat(F.col("published_at").cast("timestamp_ntz").cast("string"), F.lit("Z"))).alias("timestamp"),
+        utc_wall_time(F.col("published_at")).alias("timestamp"),
     )
 
 
