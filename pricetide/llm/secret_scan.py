@@ -2,7 +2,8 @@
 
 Long values with digits are candidates, and any value that a credential name announces. What
 a pattern alone cannot tell, how a value is built and which words stand next to it often
-can: a random forest learns that from labelled findings.
+can: a random forest learns that from labelled findings. A commit hash is as random as a
+key, and a passphrase reads like words; the context decides.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.llm.secret_examples import example_texts
 from pricetide.llm.storage import stored, table
 from pricetide.llm.words import let, words_of
 
@@ -21,7 +23,13 @@ SHORTEST = 12
 # Words that announce a credential, and formats that providers publish for theirs.
 CREDENTIAL_NAMES = "pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|auth|bearer|credential"
 # The end of a text that announces the next value: such a name, then a sign of assignment.
-ANNOUNCED = rf"(?i)({CREDENTIAL_NAMES})s?([_.-]\w*)?[\"'`)\]\s]*([=:>]+|\bis)[\"'`(\[{{\s]*$"
+ANNOUNCED = rf"(?i)({CREDENTIAL_NAMES})s?([_.-]\w*)?[\"'`)\]\s]*([=:>]+|\bis)[\"'`(\[{{\s]*$|\bbearer\s+$"
+# Names whose values may look random but are public.
+IDENTIFIER_NAMES = ("commit|revision|rev|sha-?[0-9]*|md5|crc|hash|digest|checksum|fingerprint|etag|uuid|guid|id|trace|build|"
+                    "version|tree|blob")
+IDENTIFIER = rf"(^|[^a-z])({IDENTIFIER_NAMES})s?[^a-z0-9]*$"
+# Commands that take a password right after -p.
+PASSWORD_OPTION = r"(^|[\s/])(mysql\w*|mariadb\S*|sshpass|-u|-u\S+|--user\S*)(\s|$)"
 # What separates the values of a word. The signs of the second kind may also stand in a
 # value; they end it only where a quote or another name follows.
 BETWEEN = r"=:\"'`()<>{}\[\]\s"
@@ -29,13 +37,16 @@ NEXT_NAME = r"[,;&?|](?=[\"'`]|[\w.$-]+[\"'`]?[=:])"
 PIECE = f"((?:{NEXT_NAME}|[{BETWEEN}])*(?:(?!{NEXT_NAME})[^{BETWEEN}])+)"
 KNOWN_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk_live_[A-Za-z0-9]{24,}|xox[abpr]-[A-Za-z0-9-]{10,})$"
 # Values that are something else: numbers, addresses, dates and mail addresses.
-HARMLESS = r"^[0-9.,:/+()-]+$|@|^(www\.|https?)|\.(com|org|net|html?)\b"
+HARMLESS = r"^[0-9.,:/+()-]+$|^[^@]+@[\w-]+(\.[\w-]+)+$|^(www\.|https?)|\.(com|org|net|html?)\b"
 # At most so many findings of each label fit the forest.
 FINDINGS = 10_000
-# The dictionary holds the most frequent words, of those that one document in so many has.
-DICTIONARY = 20_000
+# A word belongs to the dictionary if one document in so many has it, and so many at least.
+# Longer ones may be several words run together, as in a passphrase.
 DOCUMENTS_A_WORD = 10_000
-FEATURES = ["length", "digits", "capitals", "kinds", "turns", "variety", "dictionary", "path", "named", "assigned"]
+LEAST_DOCUMENTS = 5
+LONGEST_WORD = 15
+FEATURES = ["length", "digits", "capitals", "kinds", "turns", "variety", "dictionary", "path", "named", "assigned",
+            "introduced", "identifier"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -51,7 +62,7 @@ def candidates(docs: DataFrame) -> DataFrame:
             return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (
                 (F.length(F.get(words, i)) >= SHORTEST) & F.get(words, i).rlike("[0-9]"))
                 | F.get(named, i) | F.coalesce(F.get(named, i - 1), F.lit(False))
-                | F.coalesce(F.get(named, i - 2), F.lit(False)) | F.get(words, i).contains("://"))
+                | F.coalesce(F.get(named, i - 2), F.lit(False)) | F.get(words, i).rlike("://|^-p.{6}"))
 
         named = let(F.transform(words, lambda w: w.rlike(f"(?i){CREDENTIAL_NAMES}")), found)
         return F.transform(F.when(F.size(words) > 0, named), lambda i: F.struct(
@@ -64,6 +75,9 @@ def candidates(docs: DataFrame) -> DataFrame:
         let(words_of(F.col("text")), places)).alias("found")).select("doc_id", "digest", "found.*")
     # In name:value@host of an address, the value is a password.
     named = F.regexp_replace("word", "(://[^/@:]*):([^/@]+)@", "$1 password:$2 ")
+    # So is what some commands take after -p.
+    named = F.when(F.col("before").rlike(PASSWORD_OPTION), F.regexp_replace(
+        named, "^-p(?=.*[0-9A-Z])(.{6,})$", "-p password:$1")).otherwise(named)
 
     def values(pieces: Column) -> Column:
         def bare(piece: Column) -> Column:
@@ -84,18 +98,16 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame) -> DataFrame:
-    """The lower-case words that most of ``docs`` have, at most ``DICTIONARY`` of them.
-
-    Words too rare to be among them fall out before the sort, so it stays small.
-    """
+    """The usual lower-case words of ``docs``: at least one in ``DOCUMENTS_A_WORD`` has them."""
     words = docs.select(F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word"))
-    words = words.select(F.regexp_replace("word", "[^a-z]", "").alias("word")).where("length(word) > 2")
-    frequent = words.groupBy("word").count().where(F.col("count") >= docs.count() / DOCUMENTS_A_WORD)
-    return frequent.orderBy(F.desc("count"), "word").limit(DICTIONARY).select("word")
+    words = words.select(F.regexp_replace("word", "[^a-z]", "").alias("word")).where(
+        F.length("word").between(3, LONGEST_WORD))
+    enough = max(LEAST_DOCUMENTS, docs.count() / DOCUMENTS_A_WORD)
+    return words.groupBy("word").count().where(F.col("count") >= enough).select("word")
 
 
 def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Adds the forest's features to :func:`candidates`; ``dictionary`` has few rows."""
+    """Adds the forest's features to :func:`candidates`; ``dictionary`` lists known words."""
     value, length = F.col("value"), F.length("value")
 
     def share(pattern: str) -> Column:
@@ -109,7 +121,7 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     keys = ["digest", "word_no", "value_no"]
     parts = found.select(*keys, length.alias("length"), F.explode(
         F.regexp_extract_all(F.lower(value), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
-    covered = (parts.distinct().join(F.broadcast(dictionary), "word").groupBy(*keys)
+    covered = (parts.distinct().join(dictionary, "word").groupBy(*keys)
                .agg((F.sum(F.length("word")) / F.max("length")).alias("dictionary")))
     context = F.trim(F.lower(F.concat_ws(" ", "before", "name")))
     return found.join(covered, keys, "left").withColumns({
@@ -123,6 +135,8 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         "path": (length - F.length(F.translate(value, "/.@\\~", ""))) / length,
         "named": context.rlike(CREDENTIAL_NAMES).cast("double"),
         "assigned": (context.rlike("[=:]$") | (F.col("name") != "")).cast("double"),
+        "introduced": F.col("announced").cast("double"),
+        "identifier": context.rlike(IDENTIFIER).cast("double"),
     })
 
 
@@ -131,14 +145,24 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
 
     1: a published credential format, or a random-looking value assigned to a credential
     name, or letters and digits that such a name announces. 0: numbers, web and mail
-    addresses, and words of the dictionary.
+    addresses, words of the dictionary, and what is named as an identifier.
     """
     mixed = F.col("announced") & F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     random = (F.col("turns") > 0.3) & (F.col("dictionary") < 0.3)
     # People build passwords from words, so the dictionary clears no mixed value.
-    harmless = F.col("value").rlike(HARMLESS) | ((F.col("dictionary") > 0.6) & ~mixed)
-    secret = F.col("value").rlike(KNOWN_FORMATS) | mixed | (random & (F.col("named") == 1) & (F.col("assigned") == 1))
-    return found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
+    harmless = (F.col("value").rlike(HARMLESS) | (F.col("identifier") == 1) | ((F.col("dictionary") > 0.6) & ~mixed))
+    secret = mixed | (random & (F.col("named") == 1) & (F.col("assigned") == 1))
+    return found.withColumn("label", F.when(F.col("value").rlike(KNOWN_FORMATS), 1.0).when(harmless, 0.0).when(secret, 1.0))
+
+
+def example_findings(spark: SparkSession) -> DataFrame:
+    """The candidates in made-up texts, labelled as the texts are."""
+    texts = stored(example_texts(spark), "secret-examples")
+    values = candidates(texts)
+    # Of a secret's text only the announced value is one, not the address beside it.
+    return values.join(F.broadcast(texts.select("doc_id", F.col("label").alias("text_label"))), "doc_id").withColumn(
+        "label", F.col("text_label")).where((F.col("label") == 0) | F.col("announced") | F.col("before").rlike("secret$")).drop(
+        "text_label")
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
@@ -147,25 +171,21 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     Returns ``doc_id, digest`` (MD5 of the text), ``word_no`` (from 0), ``value``,
     ``probability`` and ``is_secret``. ``findings`` are reviewed ones: the columns of
     :func:`candidates` and a ``label`` of 1 or 0. Without them the forest learns from the
-    candidates that :func:`labelled_by_format` can label and judges them all.
+    candidates that :func:`labelled_by_format` can label. Either way the examples of
+    :func:`example_findings` come on top, and the forest judges all candidates.
 
-    Null and empty texts have no candidates. Repeated rows give repeated findings. If the
-    labels are all of one kind there is nothing to learn: that label then holds for all,
-    and without any label no candidate counts as a secret.
+    Null and empty texts have no candidates. Repeated rows give repeated findings.
     """
     dictionary = stored(frequent_words(docs), "secret-dictionary")
     found = stored(with_features(candidates(docs), dictionary), "secret-candidates")
     known = labelled_by_format(found) if findings is None else with_features(findings, dictionary)
     known = known.where("label is not null").select("label", *FEATURES, F.xxhash64("value").alias("order"))
     halves = [known.where(F.col("label") == label).orderBy("order").limit(FINDINGS) for label in (0.0, 1.0)]
-    training = stored(halves[0].union(halves[1]), "secret-findings")
-    labels = [row[0] for row in training.select("label").distinct().collect()]
-    if len(labels) < 2:
-        judged = found.withColumn("probability", F.lit(labels[0] if labels else 0.0))
-    else:
-        forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=6, seed=5)
-        model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(training)
-        judged = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
+    examples = with_features(example_findings(docs.sparkSession), dictionary).select("label", *FEATURES, F.lit(0).alias("order"))
+    training = stored(halves[0].union(halves[1]).union(examples), "secret-findings")
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40, maxDepth=10, seed=5)
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(training)
+    judged = model.transform(found).withColumn("probability", vector_to_array("probability")[1])
     return judged.select("doc_id", "digest", "word_no", "value", "probability",
                          (F.col("probability") >= 0.5).alias("is_secret"))
 
@@ -188,7 +208,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     def mask_once(word: Column, v: Column) -> Column:
         quoted = F.replace(v["value"], F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
         return F.regexp_replace(word, F.concat(
-            F.lit("(?<![A-Za-z0-9])\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])")), literal_mask)
+            F.lit("(?:(?<![A-Za-z0-9])|(?<=\\s-p))\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])")), literal_mask)
 
     # Each word with the blanks before it, so that joining them gives the text again.
     words = F.regexp_extract_all("d.text", F.lit(r"([ \t\n\x0B\f\r]*[^ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+)"), F.lit(1))

@@ -157,3 +157,21 @@ def test_loser_tree_merges_sorted_runs(sizes):
     rng = random.Random(1)
     runs = [sorted((rng.choice("abc"), "t", rng.randrange(9)) for _ in range(n)) for n in sizes]
     assert list(warc_archive.merge_runs(runs)) == sorted(row for run in runs for row in run)
+
+
+def test_secrets_and_identifiers_are_told_apart(documents):
+    # All values are made up for this test.
+    def value(kind, i):
+        digest = hashlib.sha256(f"{kind}{i}".encode()).hexdigest()
+        return {"hex": digest[:40], "uuid": f"{digest[:8]}-{digest[8:12]}-4{digest[13:16]}-a{digest[17:20]}-{digest[20:32]}",
+                "password": f"P@ssw0rd{digest[:4]}!x", "short": f"S3cr3t{digest[:3]}", "phrase": "correcthorsebatterystaple"}[kind]
+
+    secrets = ["password=%s then", "password = %s", "curl -H 'Authorization: Bearer %s' x", "mysql -u root -p%s shop", "token = \"%s\" and"]
+    kinds = ["password", "phrase", "hex", "short", "hex"]
+    kept = [("commit %s", "hex"), ("token_id: %s", "uuid"), ("etag: \"%s\"", "hex"), ("sha256: %s", "hex"), ("see uuid %s here", "uuid")]
+    rows = [(i * 10 + k, secrets[k] % value(kinds[k], i)) for i in range(12) for k in range(5)]
+    rows += [(3000 + i * 10 + k, text % value(kind, i)) for i in range(12) for k, (text, kind) in enumerate(kept)]
+    rows += [(2000, "the password is wrong"), (2001, "password: required"), (2002, "cp -parents /a/B1234567 /b"), *ODD]
+    texts = {r.doc_id: r.text for r in secret_scan.mask_secrets(documents(rows)).collect()}
+    assert [texts[i] for i, _ in rows if i < 1000] == [secrets[i % 10] % "[secret]" for i, _ in rows if i < 1000]
+    assert [texts[i] for i, _ in rows if i >= 1000] == [text for i, text in rows if i >= 1000]
