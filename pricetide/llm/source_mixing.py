@@ -8,6 +8,8 @@ takes the r-th block of equally many words from that source's shuffled documents
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,26 +63,26 @@ def _with_start(df: DataFrame, coarse: str, fine: list, value: Column, name: str
 
 
 def schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """The source of each slot and its rank there: ``slot, source_no, block``."""
-    spark = targets.sparkSession
-    running = Window.orderBy("source_no")
-    total = Window.partitionBy()
-    shares = targets.where("target > 0").select(
-        "source_no",
-        (F.sum("target").over(running) / F.sum("target").over(total)).alias("upto"),
-        F.sum("target").over(total).alias("words"))
-    bounds = shares.orderBy("source_no").agg(
-        F.sort_array(F.collect_list(F.struct("source_no", "upto"))).alias("bounds"), F.max("words").alias("words"))
-    slots = bounds.select("bounds", F.explode(F.sequence(
-        F.lit(0), F.ceil(F.col("words") / block_words / STRETCH).cast("long"))).alias("stretch"), "words")
-    slots = slots.repartition("stretch").select(
-        "bounds", "stretch", "words",
-        F.explode(F.sequence(F.col("stretch") * STRETCH, F.col("stretch") * STRETCH + STRETCH - 1)).alias("slot"))
-    slots = slots.where(F.col("slot") < F.ceil(F.col("words") / block_words))
+    """The source of each slot and its rank there: ``slot, source_no, block``.
+
+    Each source owns a stretch of the unit interval. The interval is cut into as many bins as
+    there are sources, and a slot is compared only with the sources of its bin.
+    """
+    wanted = targets.where("target > 0")
+    bins, words = wanted.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    ordered = Window.orderBy("source_no")
+    shares = (wanted.select("source_no", (F.sum("target").over(ordered) / words).alias("upto"))
+              .select("source_no", F.coalesce(F.lag("upto").over(ordered), F.lit(0.0)).alias("from"),
+                      # Rounding must not leave a gap at the end.
+                      F.when(F.lead("upto").over(ordered).isNull(), 1.0).otherwise(F.col("upto")).alias("upto")))
+    placed = shares.select("*", F.explode(F.sequence(F.floor(F.col("from") * bins), F.floor(F.col("upto") * bins))).alias("bin"))
+
     point = (F.col("slot") + 0.5) * GOLDEN
-    slots = slots.withColumn("point", point - F.floor(point))
-    hit = F.expr("element_at(filter(bounds, b -> point < b.upto or b.upto >= 1), 1).source_no")
-    return _with_start(slots.select("slot", "stretch", hit.alias("source_no")),
+    slots = targets.sparkSession.range(math.ceil(words / block_words)).withColumnRenamed("id", "slot")
+    slots = slots.select("slot", F.floor(F.col("slot") / STRETCH).alias("stretch"), (point - F.floor(point)).alias("point"))
+    hit = slots.withColumn("bin", F.floor(F.col("point") * bins)).join(placed, "bin").where(
+        (F.col("from") <= F.col("point")) & (F.col("point") < F.col("upto")))
+    return _with_start(hit.select("slot", "stretch", "source_no"),
                        "stretch", ["slot"], F.lit(1), "block").drop("stretch")
 
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pricetide.llm import (
@@ -139,6 +140,40 @@ def test_mix_meets_targets(documents):
         assert abs(sum(taken[i] for i, x in size.items() if x.source == source) - r.target) <= 1
 
 
+def plain_targets(sizes):
+    """Shares all words by weight, sets full sources aside and shares again what is left."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
+    targets, open_sources, left = dict.fromkeys(order, 0.0), set(order), sum(sizes.values())
+    while open_sources:
+        total = sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if left * weight[s] / total > 3 * sizes[s]}
+        if not full:
+            return targets | {s: left * weight[s] / total for s in open_sources}
+        targets |= {s: 3.0 * sizes[s] for s in full}
+        left -= sum(3 * sizes[s] for s in full)
+        open_sources -= full
+    return targets
+
+
+def test_targets_match_step_by_step_resharing(spark):
+    rng = random.Random(6)
+    for n in (1, 2, 7, 40):
+        sizes = {s: int(10 ** rng.uniform(0, 5)) for s in [None, *(f"{rng.random()}" for _ in range(n - 1))]}
+        rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        found = {r.source: r.target for r in source_mixing.source_targets(rows).collect()}
+        assert found == pytest.approx(plain_targets(sizes))
+
+
+def test_mix_of_many_sources(documents):
+    rows = [(i, "w " * (5 + i % 9 + 5000 * (i == 7)), f"host{i % 3000}") for i in range(6000)]
+    sizes, mix = source_mixing.mix_sources(documents(rows), block_words=8)
+    taken = {r.source: r.n for r in mix.join(sizes, "row_id").groupBy("source").agg(F.sum("n_words").alias("n")).collect()}
+    wanted = {r.source: r.target for r in sizes.select("source", "target").distinct().collect()}
+    assert len(wanted) == 3000 and all(abs(taken[s] - t) <= 1 for s, t in wanted.items())
+    assert mix.where("slot is not null").count() > 0.5 * mix.count()
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://www.b.org/x y", "<p>é</p>\r\n\r\n"), (2, "http://a.b.org/", "same"), (3, None, "same"),
             (4, "http://b.org/", None), (5, "not a url", ""), (6, "http://b.org/?q=1", "x" * 300_000), (7, "http://[", "z")]
