@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.storage import stored, table
@@ -22,8 +22,9 @@ from pricetide.llm.storage import stored, table
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
-# A model is fitted on about so many documents a language and keeps so many of the
-# most frequent words and letter sequences, so it always fits into a task.
+# A model is fitted on about so many documents a language. It keeps so many words and letter
+# sequences, of each language an equal number of its most frequent ones, so it always fits
+# into a task and no language crowds out another.
 SAMPLE = 1_000
 WORDS = 200_000
 SEQUENCES = 100_000
@@ -73,7 +74,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability, tempered by the text's length."""
         words = LETTERS.findall(text.lower()) if text else []
-        if not words or not self.languages:
+        # The pattern also lets numerals such as fractions through.
+        if not self.languages or not any(map(str.isalpha, "".join(words))):
             return UNKNOWN, 0.0
         rows = list(map(self.rows.get, words))
         total = self.scores[[row for row in rows if row is not None]].sum(axis=0)
@@ -93,9 +95,10 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageMo
     chosen by a hash of ``doc_id``. Rows without a text or a language are passed over.
     """
     usable = labelled.where("text is not null and lang is not null")
-    share = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = usable.join(share, "lang").where(place < F.col("share"))
+    texts = usable.select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)).alias("place"))
+    share = usable.groupBy("lang").agg((F.lit(per_language * 1_000_003.0) / F.count("*")).alias("share"))
+    # One row per language is sent around, never the texts.
+    sample = texts.join(F.broadcast(share), "lang").where(F.col("place") < F.col("share"))
     counts = sample.select("lang", "text").mapInPandas(_word_counts, "lang string, unit string, n long")
     words = stored(counts.groupBy("lang", "unit").agg(F.sum("n").alias("n")), "language-words")
 
@@ -107,9 +110,15 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageMo
                      F.sequence(F.lit(1), F.length("word") - size + 1), lambda i: F.substring("word", i, size)))
                      .alias("unit"))
                  .groupBy("lang", "size", "unit").agg(F.sum("n").alias("n")))
-    frequent = [units.orderBy(F.desc("n"), "unit", "lang").limit(most).select("lang", "size", "unit", "n")
-                for units, most in ((words.withColumn("size", F.lit(0)), WORDS), (sequences, SEQUENCES))]
-    return LanguageModel(frequent[0].union(frequent[1]).toPandas())
+    languages = max(1, words.select("lang").distinct().count())
+
+    def most_frequent(units: DataFrame, most: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "size", "unit"))
+        return units.select("lang", "size", "unit", "n", rank.alias("rank")).where(
+            F.col("rank") <= most // languages).drop("rank")
+
+    return LanguageModel(most_frequent(words.withColumn("size", F.lit(0)), WORDS).union(
+        most_frequent(sequences, SEQUENCES)).toPandas())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

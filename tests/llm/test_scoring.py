@@ -90,6 +90,21 @@ def test_languages_by_words_and_spelling(documents):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_a_small_language_among_many_is_recognised(documents, monkeypatch):
+    monkeypatch.setattr(language_id, "WORDS", 2_000)  # far fewer than the languages have in all
+    monkeypatch.setattr(language_id, "SEQUENCES", 5_000)
+    rng = random.Random(8)
+    letters = [rng.sample("abcdefghijklmnopqrstuvwxyz", 9) for _ in range(50)]
+    words = [["".join(rng.choices(own, k=rng.randint(3, 8))) for _ in range(300)] for own in letters]
+    rows = [(i, sentence(i, words[i % 50 if i % 50 or i < 200 else 1], 60), f"l{i % 50 if i % 50 or i < 200 else 1:02}") for i in range(2500)]
+    labelled = documents(rows).withColumnsRenamed({"source": "lang"}).withColumn("share", F.lit(1))
+    model = language_id.fit_languages(labelled)
+    asked = documents([(k, sentence(-k - 1, words[k], 40)) for k in range(50)] + [(90, "½"), (91, "²³ Ⅷ ①"), (92, "½ " + words[3][0])])
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(asked, model).collect()}
+    assert found[0] == "l00" and sum(found[k] == f"l{k:02}" for k in range(50)) >= 49
+    assert (found[90], found[91]) == ("und", "und") and found[92] != "und"
+
+
 def test_secrets_are_found_and_masked(documents):
     # The credentials are random digits made up for this test.
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(30)]
