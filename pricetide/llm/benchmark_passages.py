@@ -1,15 +1,15 @@
 """Benchmark items that stand in documents, whole or slightly changed.
 
-Windows as long as an item, or whole texts that are shorter, get a SimHash fingerprint of
-their word shingles. Fingerprints within the radius must agree in at least one of
-radius + 1 blocks, so an equality join on blocks finds them all. The exact similarity of
-the weighted shingles then decides. Only windows that share a shingle with some item are
-looked at; others have similarity zero.
+A text that is similar enough to an item holds most of its word shingles, so it holds at
+least one of the rarest few. Around these, windows as long as the item, or whole texts that
+are shorter, get a SimHash fingerprint. Fingerprints within the radius agree in at least one
+of radius + 1 blocks; pairs without a common block fall out. The exact similarity of the
+weighted shingles then decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.storage import stored, table
@@ -19,6 +19,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Texts of similarity 0.8 differ in about 10 of 64 bits, with a deviation of 3.
 RADIUS = 20
+# The fingerprint counts in 16 bits; items with more shingles are compared without one.
+MOST_SHINGLES = (1 << 15) - 1
 # More shingles of benchmark text than this are joined by a shuffle instead of a broadcast.
 BROADCAST_SHINGLES = 1_000_000
 # Texts with shared shingles are marked in this many slots, whose broadcast stays below 30 MB.
@@ -40,7 +42,7 @@ def _hashed(df: DataFrame) -> DataFrame:
 def simhash(hashes: Column) -> Column:
     """Bit i is set if more than half of the hashes, repeats included, have it.
 
-    Sixteen sums count four bits each, in lanes of 16 bits; 32767 hashes fit.
+    Sixteen sums count four bits each, in lanes of 16 bits; ``MOST_SHINGLES`` hashes fit.
     """
     zero = F.lit(0).cast("long")
     lane = F.lit(0x0001000100010001)
@@ -69,10 +71,23 @@ def _touched(texts: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _blocks(fingerprint: str, radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` blocks of nearly equal length."""
+    """The fingerprint cut into ``radius + 1`` blocks of nearly equal length, each in its place."""
     edges = [64 * k // (radius + 1) for k in range(radius + 2)]
     return F.array(*(F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-                     for low, high in zip(edges, edges[1:])))
+                     + F.lit(number << 32) for number, (low, high) in enumerate(zip(edges, edges[1:]))))
+
+
+def rarest_shingles(items: DataFrame) -> DataFrame:
+    """``item_no, n_words, hash``: as many shingles of each item as no similar text can all lack.
+
+    A text of similarity 0.8 lacks at most a fifth of an item's shingles. Those that the fewest
+    items have bring the fewest chance meetings.
+    """
+    single = items.select("item_no", "n_words", F.size("hashes").alias("n"), F.explode(F.array_distinct("hashes")).alias("hash"))
+    frequency = single.groupBy("hash").agg(F.count("*").alias("items"))
+    rank = F.row_number().over(Window.partitionBy("item_no").orderBy("items", "hash"))
+    return single.join(frequency, "hash").withColumn("rank", rank).where(
+        F.col("rank") <= F.floor(F.col("n") * (1 - SIMILARITY) + 1e-9) + 1).select("item_no", "n_words", "hash")
 
 
 def weighted_similarity(a: str, b: str) -> Column:
@@ -95,11 +110,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     repeated items each under their own id.
     """
     items = stored(_hashed(items.select("item_id", "text")).where(F.size("hashes") > 0).select(
-        "item_id", (F.size("hashes") + SHINGLE - 1).alias("n_words"), "hashes", simhash(F.col("hashes")).alias("item_print")),
-        "benchmark-items")
-    wanted = items.select("n_words", F.explode("hashes").alias("hash")).groupBy("hash").agg(
-        F.collect_set("n_words").alias("lengths"))
-    small = wanted.count() <= BROADCAST_SHINGLES
+        F.monotonically_increasing_id().alias("item_no"), "item_id", (F.size("hashes") + SHINGLE - 1).alias("n_words"),
+        "hashes", simhash(F.col("hashes")).alias("item_print")), "benchmark-items")
+    small = (items.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_SHINGLES
+    wanted = stored(rarest_shingles(items), "benchmark-shingles").groupBy("hash").agg(
+        F.collect_set(F.struct("item_no", "n_words")).alias("items"))
 
     def sized(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -108,8 +123,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     # The outer explode keeps the optimizer from hashing every text a second time for a filter.
     shingles = _hashed(texts).select("digest", F.posexplode_outer("hashes").alias("place", "hash"))
     seeds = stored(shingles.join(sized(wanted), "hash").select(
-        "digest", "place", F.explode("lengths").alias("n_words")).groupBy("digest").agg(
-        F.collect_set(F.struct("n_words", "place")).alias("seeds")), "benchmark-seeds")
+        "digest", "place", F.inline("items")).groupBy("digest").agg(
+        F.collect_set(F.struct("item_no", "n_words", "place")).alias("seeds")), "benchmark-seeds")
 
     # All windows of an item's length that cover a shared shingle and lie within the text. A
     # shorter text is one window itself, unless it has too few shingles to be similar enough.
@@ -118,14 +133,14 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         first = F.when(whole, 0).otherwise(F.greatest(F.lit(0), seed["place"] - seed["n_words"] + SHINGLE))
         last = F.when(whole, 0).otherwise(F.least(seed["place"], size - seed["n_words"]))
         return F.when(first <= last, F.transform(F.sequence(first, F.greatest(first, last)), lambda start: F.struct(
-            start.alias("first_word"), seed["n_words"].alias("n_words")))).otherwise(
-            F.array().cast("array<struct<first_word:int,n_words:int>>"))
+            start.alias("first_word"), seed["n_words"].alias("n_words"), seed["item_no"].alias("item_no")))).otherwise(
+            F.array().cast("array<struct<first_word:int,n_words:int,item_no:bigint>>"))
 
     def cut(hashes: Column) -> Column:
         starts = F.array_distinct(F.flatten(F.transform(
             "seeds", lambda seed: around(seed, F.size(hashes) + SHINGLE - 1))))
         return F.transform(starts, lambda w: F.struct(
-            w["first_word"].alias("first_word"), w["n_words"].alias("n_words"),
+            w["first_word"].alias("first_word"), w["item_no"].alias("item_no"),
             F.slice(hashes, w["first_word"] + 1, w["n_words"] - SHINGLE + 1).alias("window")))
 
     touched = _hashed(_touched(texts, seeds))
@@ -133,14 +148,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         "doc_id", "digest", "w.*").where("first_word is not null")
     windows = stored(windows.withColumn("print", simhash(F.col("window"))), "benchmark-windows")
 
-    by_block = items.select("*", F.posexplode(_blocks("item_print", RADIUS)).alias("block", "bits"))
-    pairs = windows.select("*", F.posexplode(_blocks("print", RADIUS)).alias("block", "bits")).join(
-        sized(by_block), ["n_words", "block", "bits"])
-    # The cheap test comes first. A pair may meet in several blocks; the first stands for all.
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    first_block = F.array_position(F.zip_with(
-        _blocks("print", RADIUS), _blocks("item_print", RADIUS), lambda a, b: a == b), F.lit(True)) - 1
-    similarity = F.when(near, F.when(first_block == F.col("block"), weighted_similarity("window", "hashes")))
+    pairs = windows.join(sized(items.drop("n_words")), "item_no")
+    # The cheap tests come first.
+    near = F.arrays_overlap(_blocks("print", RADIUS), _blocks("item_print", RADIUS)) & (
+        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    similarity = F.when(near | (F.size("hashes") > MOST_SHINGLES), weighted_similarity("window", "hashes"))
     return (pairs.withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "digest", "item_id").agg(F.max(F.struct(
                 "similarity", (-F.col("first_word")).alias("place"),

@@ -1,8 +1,10 @@
 """Near-duplicate groups, repeated passages and benchmark passages against brute force."""
 
 import hashlib
+import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,3 +121,31 @@ def test_benchmark_passages(spark, documents):
     simhash_groups.group_by_simhash, simhash_groups.keep_one_per_group, repeated_passages.remove_repeated_passages])
 def test_empty_table(documents, operator):
     assert operator(documents([(1, "a")]).limit(0)).count() == 0
+
+
+def plain_similarity(a, b):
+    a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (a, b))
+    return sum((a & b).values()) / max(1, sum((a | b).values()))
+
+
+def test_benchmark_passages_match_all_windows(spark, documents):
+    rng = random.Random(5)
+    items = [(i, passage(i, rng.randint(5, 60))) for i in range(25)] + [(30, passage(1, 30) + passage(2, 30)), (31, ["again"] * 40)]
+    items += [(32, items[3][1]), (33, [*items[4][1][:-1], "end"])]  # a copy and a near copy
+    rows = []
+    for i in range(120):
+        words = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = rng.choice([[], ["other"]])
+        rows.append((i, passage(1000 + i, rng.choice([0, 0, 25])) + words + passage(2000 + i, rng.choice([0, 30]))))
+    expected = {}
+    for (doc_id, text), (item_id, item) in itertools.product(rows, items):
+        starts = range(max(1, len(text) - len(item) + 1))
+        best = max(plain_similarity(text[s:s + len(item)], item) for s in starts)
+        if best >= 0.8:
+            expected[doc_id, item_id] = round(best, 6)
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = benchmark_passages.find_benchmark_passages(documents([(i, " ".join(w)) for i, w in rows]), table).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == expected and len(expected) > 60
+    assert benchmark_passages.find_benchmark_passages(documents([(1, "a")]), table.limit(0)).count() == 0
