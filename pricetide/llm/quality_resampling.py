@@ -178,12 +178,13 @@ def largest_threshold(keys: DataFrame, k: int, bins: int = 1000) -> float:
     return low
 
 
-def resample_by_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> tuple[DataFrame, Column]:
+def resample_by_quality(docs: DataFrame, labels: DataFrame, seed: int = 11, columns: list[str] | None = None) -> DataFrame:
     """Scores every document and draws those that read like good ones.
 
-    Returns the scores and a condition. The scores have a row per row of ``docs``:
-    ``doc_id, digest`` (of the text), ``log_weight, sampling_key, kept``. The condition
-    tells the same from the rows of ``docs`` themselves, so texts need no join.
+    Returns the ``columns`` of ``docs``, by default ``doc_id``, and a struct ``drawn`` with
+    ``digest`` (of the text), ``log_weight, sampling_key`` and ``kept``. Every text is read
+    once to count and once to score; what is returned is stored with its score, so ask for
+    the text only where it is needed afterwards.
 
     Half of the labelled documents fit the models. Of the good ones in the other half, all
     but a few show less toxicity than the level from which a document weighs nothing (a
@@ -192,33 +193,41 @@ def resample_by_quality(docs: DataFrame, labels: DataFrame, seed: int = 11) -> t
     noise and stay or go together. Without a labelled good document nothing can be judged
     and all stay.
     """
+    columns = columns or ["doc_id"]
     texts = docs.select("doc_id", "text", F.md5("text").alias("digest"))
     fitted = F.xxhash64(F.lit(seed), "doc_id") % 2 == 0
     target = ngram_counts(good_documents(texts, labels).where(fitted))
     signs = toxic_signs(texts.where(fitted), labels)
     judged = judge_text(docs.sparkSession, log_ratios(target, ngram_counts(texts)), signs)
-    scores = stored(texts.select("doc_id", "digest", judged.alias("judged")), "quality-weights")
+    # The documents' own columns sit in a struct, where their names clash with nothing.
+    stored_docs = stored(docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in columns)).alias("own"), "doc_id", F.md5("text").alias("digest"),
+        judged.alias("judged")), "quality-weights")
+    scores = stored_docs.select("doc_id", "judged")
 
     def all_but_few(measure: str, share: float) -> float | None:
         return good_documents(scores, labels).where(~fitted).agg(F.percentile(measure, F.lit(share))).first()[0]
 
     level, least = all_but_few("judged.toxicity", RECALL), all_but_few("judged.log_ratio", 1 - RECALL)
-
-    def weight(judged: Column) -> Column:
-        return F.when(judged["toxicity"] > level, float("-inf")).otherwise(judged["log_ratio"])
-
     if least is None:
         level, threshold = float("inf"), float("-inf")
-    scores = scores.select("doc_id", "digest", weight(F.col("judged")).alias("log_weight"))
-    scores = scores.withColumn("sampling_key", sampling_key(F.col("log_weight"), F.col("digest"), seed))
+    weight = F.when(F.col("judged.toxicity") > level, float("-inf")).otherwise(F.col("judged.log_ratio"))
+    weighed = stored_docs.withColumn("log_weight", weight).withColumn(
+        "sampling_key", sampling_key(F.col("log_weight"), F.col("digest"), seed))
     if least is not None:
-        k = scores.where(F.col("log_weight") >= least).count()
-        threshold = largest_threshold(scores.where(F.col("log_weight") > float("-inf")).select("sampling_key"), k)
-    kept = F.col("sampling_key") >= threshold
-    return scores.withColumn("kept", kept), sampling_key(weight(judged), F.md5("text"), seed) >= threshold
+        k = weighed.where(F.col("log_weight") >= least).count()
+        threshold = largest_threshold(weighed.where(F.col("log_weight") > float("-inf")).select("sampling_key"), k)
+    return weighed.select("own.*", F.struct(
+        "digest", "log_weight", "sampling_key", (F.col("sampling_key") >= threshold).alias("kept")).alias("drawn"))
+
+
+def keep_drawn(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample_by_quality` draws, with all their columns."""
+    scored = resample_by_quality(docs, labels, columns=docs.columns)
+    return scored.toDF(*(f"c{i}" for i in range(len(docs.columns))), "drawn").where("drawn.kept").drop("drawn").toDF(*docs.columns)
 
 
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance weight of every document and whether the quality sample keeps it."""
-    scores, _ = resample_by_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
-    return scores.select("doc_id", "kept", "log_weight", "sampling_key")
+    scores = resample_by_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return scores.select("doc_id", "drawn.kept", "drawn.log_weight", "drawn.sampling_key")

@@ -31,12 +31,13 @@ def test_quality_sample_keeps_what_reads_like_good_text(spark, documents):
     good, bad = [f"good{i}" for i in range(50)], [f"bad{i}" for i in range(50)]
     docs = documents([(i, sentence(i, good if i % 4 else bad)) for i in range(400)] + ODD)
     labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(200)], "doc_id long, quality int, toxic int")
-    scores, drawn = quality_resampling.resample_by_quality(docs, labels)
-    kept = {r.doc_id for r in scores.where("kept").collect()}
-    assert {r.doc_id for r in docs.where(drawn).collect()} == kept
+    scores = quality_resampling.resample_by_quality(docs, labels)
+    kept = {r.doc_id for r in scores.where("drawn.kept").collect()}
+    drawn = quality_resampling.keep_drawn(docs.withColumn("drawn", F.lit(1)), labels)
+    assert {r.doc_id for r in drawn.collect()} == kept and drawn.columns == [*docs.columns, "drawn"]
     assert scores.count() == 405 and not any(i % 4 == 0 for i in kept if i < 400)
     assert sum(i < 400 for i in kept) >= 290
-    assert quality_resampling.resample_by_quality(docs, labels.limit(0))[0].where("kept").count() == 405
+    assert quality_resampling.resample_by_quality(docs, labels.limit(0)).where("drawn.kept").count() == 405
 
 
 def test_quality_sample_leaves_out_toxic_texts_of_any_length(spark, documents):
@@ -44,9 +45,10 @@ def test_quality_sample_leaves_out_toxic_texts_of_any_length(spark, documents):
     good = [f"good{i}" for i in range(50)]
     docs = documents([(i, sentence(i, good, 30 + i % 7 * 300) + (" Toxic1, toxic2!" if i % 5 == 0 else "")) for i in range(400)])
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
-    scores, drawn = quality_resampling.resample_by_quality(docs, labels)
-    kept = {r.doc_id for r in scores.where("kept").collect()}
-    assert {r.doc_id for r in docs.where(drawn).collect()} == kept
+    scores = quality_resampling.resample_by_quality(docs, labels)
+    kept = {r.doc_id for r in scores.where("drawn.kept").collect()}
+    drawn = quality_resampling.keep_drawn(docs.withColumn("drawn", F.lit(1)), labels)
+    assert {r.doc_id for r in drawn.collect()} == kept and drawn.columns == [*docs.columns, "drawn"]
     assert not any(i % 5 == 0 for i in kept) and sum(i >= 200 for i in kept) >= 150
 
 
