@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm.benchmark_passages import find_benchmark_passages
-from pricetide.llm.quality_resampling import resample_by_quality
+from pricetide.llm.quality_resampling import keep_drawn
 from pricetide.llm.secret_scan import mask_secrets
 from pricetide.llm.simhash_groups import keep_one_per_group
 from pricetide.llm.source_mixing import mix_sources
@@ -20,8 +20,7 @@ from pricetide.llm.storage import stored, table
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that the importance sample draws."""
-    _, drawn = resample_by_quality(docs, table(spark, sf_dir, "labels"))
-    return docs.where(drawn)
+    return keep_drawn(docs, table(spark, sf_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
