@@ -24,7 +24,7 @@ from pricetide.llm.storage import stored
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Words counted together before their counts leave a task.
-COUNTED_AT_ONCE = 1_000_000
+COUNTED_AT_ONCE = 250_000
 
 
 def _word_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
