@@ -18,7 +18,7 @@ from pricetide.schemas import BAR_COLUMNS, BAR_SCHEMA, SNAPSHOT_RECORD_SCHEMA
 from pricetide.sources import serving
 from pricetide.sources.checked import read_records
 from pricetide.sources.topics import Topic, publish, read_published, snapshot_scan as scan_snapshots
-from pricetide.streaming import ingest, live, serving_bars
+from pricetide.streaming import downloads, ingest, live, serving_bars
 from pricetide.streaming.sinks import read_batched_table, read_latest_versions, run_to_completion
 from pricetide.workspace import run_folder
 
@@ -292,3 +292,31 @@ UNION ALL
 SELECT *, 'history' AS source FROM bars WHERE (symbol, date) NOT IN (SELECT (symbol, date) FROM feed)
 """
 )
+
+
+def download_refresh_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What each landed download changed in the serving bars; only new downloads are read.
+
+    ``target`` is the lasting folder of the bars, the monthly report and the progress. Pass the
+    same one every day. Without it the run starts from nothing in a folder of its own.
+    """
+    target = (target or run_folder(spark, "download_refresh_job")).rstrip("/")
+    run_to_completion(downloads.refresh_from_downloads(spark, table_path(tables_dir, "daily_bars"), target))
+    return downloads.download_changes(spark, target)
+
+
+DOWNLOAD_REFRESH_JOB_SQL = with_bars(
+    """
+loaded AS (SELECT DISTINCT * FROM landed),
+compared AS (
+  SELECT symbol, source_file, lag(source_file) OVER w IS NULL AS first,
+         row(open, high, low, close, adj_close, volume)
+           IS NOT DISTINCT FROM lag(row(open, high, low, close, adj_close, volume)) OVER w AS same
+  FROM loaded WINDOW w AS (PARTITION BY symbol, date ORDER BY source_file)
+)
+SELECT symbol, source_file, count(*) FILTER (WHERE first) AS added,
+       count(*) FILTER (WHERE NOT first AND NOT same) AS changed,
+       count(*) FILTER (WHERE NOT first AND same) AS unchanged
+FROM compared GROUP BY ALL
+"""
+)
