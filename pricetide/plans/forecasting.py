@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import bar_payloads, scaling
-from pricetide.operators import forecast_views, lstm, metrics, windows
+from pricetide.operators import forecast_views, lstm, metrics, shared_model, windows
 from pricetide.plans.modelling import modelling_series, write_training_tables
 from pricetide.plans.tables import bar_messages, bars, write_table
 from pricetide.workspace import run_folder
@@ -124,3 +124,23 @@ def forecast_with_stored_models(
         "predicted_close",
     )
     return write_table(past.unionByName(ahead), f"{target}/forecast")
+
+
+def run_shared_model(spark: SparkSession, tables_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Fits one model on the windows of all series, scores it and forecasts seven days.
+
+    Writes the scalers, the model, the seven metrics per series and split, and the forecast.
+    """
+    t = write_training_tables(modelling_series(spark, tables_dir), folder)
+    t["model"] = write_table(shared_model.fit_shared_model(t["windows"].where("split = 'train'")), f"{folder}/model")
+    scored = shared_model.predict_windows(t["windows"].drop("data_min", "data_max"), t["model"]).join(t["scaler"], "symbol")
+    price_units = scaling.minmax_inverse(scored, ["label", "prediction"])
+    t["metrics"] = write_table(metrics.regression_metrics(price_units), f"{folder}/metrics")
+    ahead = shared_model.forecast_series(windows.forecast_seed(t["series"]), t["model"])
+    t["forecast"] = write_table(ahead, f"{folder}/forecast")
+    return t
+
+
+def shared_model_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven days for every series, newly listed ones included, from one model for all."""
+    return run_shared_model(spark, tables_dir, run_folder(spark, "shared_model_forecast_job"))["forecast"]
