@@ -165,7 +165,9 @@ INDEX_REBUILD_SQL = with_bars("SELECT * FROM bars")
 def live_price_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly USD price buckets per asset, maintained from the snapshot stream."""
     f = run_folder(spark, "live_price_buckets")
-    q = live.live_price_buckets(spark, snapshot_topic(tables_dir), f"{f}/buckets", f"{f}/checkpoint")
+    q = live.live_price_buckets(
+        spark, snapshot_topic(tables_dir), f"{f}/buckets", f"{f}/checkpoint", max_files_per_trigger=FILES_PER_BATCH
+    )
     run_to_completion(q)
     return read_latest_versions(spark, f"{f}/buckets", live.BUCKET_SCHEMA, ["id", "bucket_start"])
 
@@ -200,7 +202,8 @@ def live_price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """z-score anomaly flags of every snapshot price, maintained from the stream."""
     f = run_folder(spark, "live_price_anomalies")
     q = live.live_price_anomalies(
-        spark, snapshot_topic(tables_dir), f"{f}/prices", f"{f}/scores", f"{f}/checkpoint"
+        spark, snapshot_topic(tables_dir), f"{f}/prices", f"{f}/scores", f"{f}/checkpoint",
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     run_to_completion(q)
     return read_latest_versions(spark, f"{f}/scores", live.SCORE_SCHEMA, ["id", "timestamp"])
