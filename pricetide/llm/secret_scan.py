@@ -118,13 +118,14 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
             text = F.regexp_replace(text, f"[{kind}]+", letter)
         return text
 
-    keys = ["digest", "word_no", "value_no"]
-    parts = found.select(*keys, length.alias("length"), F.explode(
-        F.regexp_extract_all(F.lower(value), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
-    covered = (parts.distinct().join(dictionary, "word").groupBy(*keys)
+    # Stored, the texts are searched once, and a number per row keeps copies of a text apart.
+    found = stored(found.withColumn("row_no", F.monotonically_increasing_id()), "secret-values")
+    parts = found.select("row_no", length.alias("length"), F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower(value), F.lit("([a-z]{3,})"), F.lit(1)))).alias("word"))
+    covered = (parts.join(dictionary, "word").groupBy("row_no")
                .agg((F.sum(F.length("word")) / F.max("length")).alias("dictionary")))
     context = F.trim(F.lower(F.concat_ws(" ", "before", "name")))
-    return found.join(covered, keys, "left").withColumns({
+    return found.join(covered, "row_no", "left").drop("row_no").withColumns({
         "dictionary": F.coalesce("dictionary", F.lit(0.0)),
         "length": length.cast("double"),
         "digits": share("0-9"),
