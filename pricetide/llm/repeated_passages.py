@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.storage import stored, table
@@ -29,6 +29,9 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 JUDGED = ("doc_id long, n_words long, n_removed long, kept_sha256 string, text string, starts array<int>")
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
+# Frequent hashes are looked for in this share of the documents, and at most so many are spread.
+SAMPLE = 0.01
+FREQUENT = 10_000
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -80,12 +83,22 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
         hashed, "anchor long, doc_id long, position int")
 
 
-def _shared(anchors: DataFrame) -> DataFrame:
+def _frequent(sampled: DataFrame, keys: list[str]) -> DataFrame:
+    """The most frequent ``keys`` of a sample, few enough to broadcast.
+
+    They only decide how rows are spread over tasks. Every other key then has few rows
+    of the whole, and results are the same whichever keys are found here.
+    """
+    return (sampled.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 2")
+            .orderBy(F.desc("n"), *keys).limit(FREQUENT).select(*keys, F.lit(True).alias("frequent")))
+
+
+def _shared(anchors: DataFrame, frequent: DataFrame) -> DataFrame:
     """The anchors whose hash occurs in more than one document.
 
-    Rows are ranged by hash and document, so one hash may spread over many tasks. The
-    first and last hash of a batch may go on elsewhere; they are kept without proof,
-    which costs a few needless comparisons and no result.
+    Rows of a frequent hash are spread by document and kept without proof, as are the
+    first and last hash of a batch, which may go on in the next one. That costs a few
+    needless comparisons and no result.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +110,34 @@ def _shared(anchors: DataFrame) -> DataFrame:
             ends = np.concatenate([starts[1:], [len(anchor)]]) - 1
             several = doc[starts] != doc[ends]
             several[[0, -1]] = True
-            yield batch.filter(pa.array(np.repeat(several, ends - starts + 1)))
+            several |= batch["spread"].is_valid().to_numpy(zero_copy_only=False)[starts]
+            yield batch.filter(pa.array(np.repeat(several, ends - starts + 1))).select(["doc_id", "position"])
+
+    spread = anchors.join(F.broadcast(frequent), "anchor", "left").select(
+        "anchor", "doc_id", "position", F.when(F.col("frequent"), F.col("doc_id")).alias("spread"))
+    return (spread.repartition("anchor", "spread").sortWithinPartitions("anchor", "doc_id")
+            .mapInArrow(keep, "doc_id long, position int"))
+
 
-    return (anchors.repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor", "doc_id")
-            .mapInArrow(keep, anchors.schema))
+def _repeated(windows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Columns ``doc_id, start``: the windows that a document with a smaller id also has.
+
+    The documents of a frequent window are dealt into slots. All but the first document
+    of a slot repeat that one; the firsts of all slots are then compared once more.
+    """
+    slots = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = windows.join(F.broadcast(frequent), ["first", "second"], "left").withColumn(
+        "slot", F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(slots))))
+
+    def has_earlier(*keys: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.col("doc_id") > F.min("doc_id").over(so_far)
+
+    judged = dealt.withColumn("repeated", has_earlier("first", "second", "slot")).where("repeated or frequent")
+    open_keys = [F.when(~F.col("repeated"), F.col(key)).alias(key) for key in ("first", "second")]
+    judged = stored(judged.select("doc_id", "start", "repeated", *open_keys), "repeated-windows")
+    firsts = judged.where("not repeated").withColumn("repeated", has_earlier("first", "second"))
+    return judged.where("repeated").union(firsts.where("repeated")).select("doc_id", "start")
 
 
 def _sha256(words: list[bytes]) -> str:
@@ -122,20 +159,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < PERIOD + 8:
         raise ValueError(f"window must be at least {PERIOD + 8} words")
     texts = docs.select("doc_id", "text", F.md5("text").alias("digest"))
-    anchors = _shared(_anchors(docs, window)).groupBy("doc_id").agg(F.collect_set("position").alias("anchors"))
+    frequent = _frequent(_anchors(docs.sample(SAMPLE, seed=1), window), ["anchor"])
+    anchors = _shared(_anchors(docs, window), frequent).groupBy("doc_id").agg(F.collect_set("position").alias("anchors"))
     spots = anchors.join(_later_copies(texts), "doc_id", "full")
     judged = texts.join(spots, "doc_id", "left").select(
         "doc_id", "text", "anchors", F.coalesce(F.array_contains("copies", F.col("digest")), F.lit(False)).alias("copy"))
     judged = stored(judged.mapInPandas(partial(_candidates, window=window), JUDGED), "repeated-passages")
 
-    open_cases = judged.where("starts is not null")
-    each = open_cases.select("doc_id", "text", "starts").mapInArrow(
-        partial(_window_hashes, window=window), "first long, second long, doc_id long, start int")
-    earliest = (each.groupBy("first", "second").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-                .where("earliest < latest").drop("latest"))
-    repeated = (each.join(earliest, ["first", "second"]).where("doc_id > earliest")
-                .groupBy("doc_id").agg(F.collect_set("start").alias("repeated")))
-    cut = open_cases.select("doc_id", "text", "starts").join(repeated, "doc_id", "left").mapInPandas(
+    open_cases = judged.where("starts is not null").select("doc_id", "text", "starts")
+
+    def windows(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(partial(_window_hashes, window=window), "first long, second long, doc_id long, start int")
+
+    frequent = _frequent(windows(open_cases.sample(SAMPLE, seed=1)), ["first", "second"])
+    repeated = _repeated(windows(open_cases), frequent).groupBy("doc_id").agg(F.collect_set("start").alias("repeated"))
+    cut = open_cases.join(repeated, "doc_id", "left").mapInPandas(
         partial(_cut, window=window), RESULT)
     return judged.where("starts is null").select(
         "doc_id", "n_words", "n_removed", "kept_sha256", F.col("text").alias("kept_text")).union(cut)

@@ -90,7 +90,9 @@ def plain_removal(rows, window=50):
     return result
 
 
-def test_repeated_passages_match_all_windows(documents):
+@pytest.mark.parametrize("sample", [0.01, 1.0])  # with all documents sampled, common windows count as frequent
+def test_repeated_passages_match_all_windows(documents, monkeypatch, sample):
+    monkeypatch.setattr(repeated_passages, "SAMPLE", sample)
     shared, exact, short = passage(1, 80), passage(2, 50), passage(3, 49)
     rows = [(i, " ".join(passage(100 + i, i) + part + passage(200 + i, 30)))
             for i, part in enumerate([shared, exact, short] * 12)]
