@@ -136,8 +136,10 @@ def _repeated(windows: DataFrame, frequent: DataFrame) -> DataFrame:
     judged = dealt.withColumn("repeated", has_earlier("first", "second", "slot")).where("repeated or frequent")
     open_keys = [F.when(~F.col("repeated"), F.col(key)).alias(key) for key in ("first", "second")]
     judged = stored(judged.select("doc_id", "start", "repeated", *open_keys), "repeated-windows")
-    firsts = judged.where("not repeated").withColumn("repeated", has_earlier("first", "second"))
-    return judged.where("repeated").union(firsts.where("repeated")).select("doc_id", "start")
+    # One row per document, however often it repeats the window itself.
+    firsts = judged.where("not repeated").groupBy("first", "second", "doc_id").agg(F.collect_list("start").alias("starts"))
+    late = firsts.withColumn("repeated", has_earlier("first", "second")).where("repeated")
+    return judged.where("repeated").select("doc_id", "start").union(late.select("doc_id", F.explode("starts")))
 
 
 def _sha256(words: list[bytes]) -> str:

@@ -1,8 +1,10 @@
 """Web pages as WARC archives with one ordered index over all captures.
 
 Records are written by Spark's text writer, so archives can lie in any store that Spark
-writes to. Each archive read back gives a run of captures, sorted by URL key and time;
-the runs are merged into one ordered history by a loser tree in every range of keys.
+writes to. Each record is compressed on its own, and the index tells its place in the
+archive, so one capture can be fetched without unpacking the others. Each archive read
+back gives a run of captures, sorted by URL key and time; the runs are merged into one
+ordered history by a loser tree in every range of keys.
 """
 
 from __future__ import annotations
@@ -10,7 +12,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import io
+import math
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -23,8 +26,14 @@ from pricetide.workspace import run_folder
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("url_key string, captured_at string, page_id long, record_type string, payload_bytes long, "
-           "payload_digest string, refers_to long, archive string")
+           "payload_digest string, refers_to long, archive string, record_offset long, record_length long")
 ORDER = ["url_key", "captured_at", "page_id"]
+# A task holds one archive, or one range of captures, at a time.
+RECORDS_PER_ARCHIVE = 5_000
+CAPTURES_PER_RANGE = 200_000
+# A gzip member ends with the length of its content. Below 16 MB the last byte of that is zero.
+MEMBER = 8 << 20
+CHUNK = 1 << 16
 
 
 def payload_digest(html: Column) -> Column:
@@ -44,8 +53,14 @@ def url_key(url: str | None) -> str:
     return f"{host}){parts.path or '/'}{'?' + parts.query if parts.query else ''}"
 
 
+def pack_record(record: str) -> bytes:
+    """The record as gzip members, without the zero byte at their end."""
+    data = record.encode("utf-8")
+    return b"".join(gzip.compress(data[i:i + MEMBER], 6, mtime=0) for i in range(0, len(data), MEMBER))[:-1]
+
+
 def write_archives(pages: DataFrame, folder: str, crawled_at: str, revisit_from: int = 0) -> None:
-    """Writes one gzipped WARC file per partition of ``pages`` (``page_id, url, html``).
+    """Writes ``pages`` (``page_id, url, html``) to gzipped WARC files of a bounded number of records.
 
     Of the records with equal payloads of at least ``revisit_from`` bytes, the one with the
     largest ``page_id`` is the response and the others revisit it.
@@ -73,13 +88,20 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: str, revisit_from:
         F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {PROFILE}\r\nWARC-Refers-To: "), urn("newest"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block), F.lit("\r\n\r\n"))
-    records.select(F.concat(header, block)).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip").text(folder)
+
+    @F.pandas_udf("binary")
+    def packed(records: pd.Series) -> pd.Series:
+        return records.map(pack_record)
+
+    # The writer ends each line with a separator: here the zero byte that the gzip members lack.
+    records.select(packed(F.concat(header, block, F.lit("\r\n\r\n"))).cast("string")).write.option(
+        "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
 
 
-def _fields(lines: io.BufferedIOBase) -> dict[str, str]:
+def _fields(head: bytes) -> dict[str, str]:
+    """The named fields below the first line."""
     fields = {}
-    while line := lines.readline().rstrip(b"\r\n").decode("utf-8"):
+    for line in head.decode("utf-8").split("\r\n")[1:]:
         name, _, value = line.partition(":")
         fields[name.lower()] = value.strip()
     return fields
@@ -90,15 +112,38 @@ def _page(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
-    """WARC fields, HTTP fields and payload of each record, one after the other."""
-    with gzip.open(io.BytesIO(archive)) as stream:
-        while stream.readline():  # the version line
-            fields = _fields(stream)
-            block = io.BytesIO(stream.read(int(fields["content-length"])))
-            block.readline()
-            yield fields, _fields(block), block.read()
-            stream.read(4)
+def _member(archive: memoryview, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member that starts at ``at``, and where the next one starts."""
+    stream, parts = zlib.decompressobj(31), []
+    while not stream.eof:
+        chunk = archive[at:at + CHUNK]
+        if not len(chunk):
+            raise ValueError("the archive ends within a record")
+        parts.append(stream.decompress(chunk))
+        at += len(chunk)
+    return b"".join(parts), at - len(stream.unused_data)
+
+
+def read_records(archive: bytes) -> Iterator[tuple[int, int, dict[str, str], dict[str, str], bytes]]:
+    """Place, packed length, WARC fields, HTTP fields and payload of each record.
+
+    ``archive`` may be a whole archive or just the bytes of one record.
+    """
+    archive, at = memoryview(archive), 0
+    while at < len(archive):
+        start = at
+        record, at = _member(archive, at)
+        while (head := record.find(b"\r\n\r\n")) < 0:
+            more, at = _member(archive, at)
+            record += more
+        fields = _fields(record[:head])
+        parts, missing = [record[head + 4:]], int(fields["content-length"]) + 8 + head - len(record)
+        while missing > 0:
+            more, at = _member(archive, at)
+            parts.append(more)
+            missing -= len(more)
+        http, _, payload = b"".join(parts)[:-4].partition(b"\r\n\r\n")
+        yield start, at - start, fields, _fields(http), payload
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +157,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
         for part in parts:
             for path, content in zip(part["path"], part["content"]):
                 run = []
-                for fields, http, payload in read_records(content):
+                for offset, length, fields, http, payload in read_records(content):
                     digest, size = fields["warc-payload-digest"].removeprefix("sha1:"), int(http["content-length"])
                     if fields["warc-type"] == "response":
                         size = len(payload)
@@ -120,11 +165,11 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
                             raise ValueError(f"{path}: payload of {fields['warc-record-id']} is damaged")
                     run.append((url_key(fields["warc-target-uri"]), fields["warc-date"], _page(fields["warc-record-id"]),
                                 fields["warc-type"], size, digest, _page(fields.get("warc-refers-to")),
-                                path.rsplit("/", 1)[-1]))
+                                path.rsplit("/", 1)[-1], offset, length))
                 run.sort(key=_rank)
                 yield _frame(run)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     return files.select("path", "content").mapInPandas(captures, CAPTURE)
 
 
@@ -172,8 +217,9 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 def ordered_history(captures: DataFrame) -> DataFrame:
     """All captures in the order of URL key, time and page.
 
-    Captures are ranged by key. What a range receives of a sorted archive is still sorted,
-    so each task cuts its rows where the order breaks and merges these runs.
+    Captures are ranged by key, in ranges small enough for a task's memory. What a range
+    receives of a sorted archive is still sorted, so each task cuts its rows where the
+    order breaks and merges these runs.
     """
 
     def merge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,14 +234,16 @@ def ordered_history(captures: DataFrame) -> DataFrame:
         while chunk := [row for _, row in zip(range(10_000), merged)]:
             yield _frame(chunk)
 
-    return captures.repartitionByRange(*ORDER).mapInPandas(merge, CAPTURE)
+    shuffles = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(shuffles, math.ceil(captures.count() / CAPTURES_PER_RANGE))
+    return captures.repartitionByRange(ranges, *ORDER).mapInPandas(merge, CAPTURE)
 
 
 def archive_pages(pages: DataFrame, crawled_at: str = "1970-01-01T00:00:00Z", revisit_from: int = 0) -> DataFrame:
     """Writes ``pages`` to WARC archives, reads them back and returns the ordered history.
 
     One row per page: ``page_id, payload_bytes, payload_digest, record_type, refers_to,
-    url_key, captured_at, archive``. Null html is an empty payload; a null ``page_id`` or
+    url_key, captured_at, archive, record_offset, record_length``. Null html is an empty payload; a null ``page_id`` or
     ``url`` is kept as such. Repeated rows with the largest ``page_id`` are all responses.
     Pages without a ``captured_at`` (ISO 8601 text) of their own get ``crawled_at``.
     """
@@ -203,7 +251,8 @@ def archive_pages(pages: DataFrame, crawled_at: str = "1970-01-01T00:00:00Z", re
     write_archives(pages, folder, crawled_at, revisit_from)
     captures = stored(read_captures(pages.sparkSession, folder), "warc-index")
     return ordered_history(captures).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive",
+        "record_offset", "record_length")
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Quality, language, token counts, secrets, mixing and archives on small made-up rows."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -204,6 +205,25 @@ def test_archives_round_trip(spark):
     assert warc_archive.archive_pages(pages.limit(0)).count() == 0
 
 
+def test_one_capture_is_read_from_its_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_archive, "RECORDS_PER_ARCHIVE", 4)
+    monkeypatch.setattr(warc_archive, "CAPTURES_PER_RANGE", 2)
+    html = {i: f"<p>{i} é</p>\r\n\r\n" * i for i in range(20)} | {20: "0123456789" * 1_800_000}
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", h) for i, h in html.items()], "page_id long, url string, html string")
+    folder = tmp_path / "archives"
+    warc_archive.write_archives(pages.coalesce(2), str(folder), "2020-01-01T00:00:00Z")
+    captures = warc_archive.ordered_history(warc_archive.read_captures(spark, str(folder))).collect()
+    assert [c.url_key for c in captures] == sorted(f"org,a)/{i}" for i in html)
+    for capture in captures:
+        with open(folder / capture.archive, "rb") as archive:
+            archive.seek(capture.record_offset)
+            (_, length, fields, _, payload), = warc_archive.read_records(archive.read(capture.record_length))
+        assert (length, payload.decode()) == (capture.record_length, html[capture.page_id])
+        assert fields["warc-target-uri"] == f"http://a.org/{capture.page_id}"
+    for archive in folder.glob("part-*"):  # any gzip reader can unpack a whole archive
+        assert 1 <= gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\n") <= 4
+
+
 @pytest.mark.parametrize("sizes", [[], [0], [3], [5, 0, 2], [4, 4, 4, 4, 1]])
 def test_loser_tree_merges_sorted_runs(sizes):
     rng = random.Random(1)
