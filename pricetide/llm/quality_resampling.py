@@ -2,12 +2,14 @@
 
 Two generative models give the probability of hashed words and word pairs: one from
 labelled good documents, one from the whole corpus. The log ratio of a document's
-probabilities is its importance weight. Adding Gumbel noise and keeping the k largest
-sums draws k documents without replacement in proportion to their weights.
-
-A few toxic words hardly change that sum, however sure a sign they are. Words and word pairs
-that mark texts labelled toxic are therefore looked for apart, and a document with more
-of them than clean ones have weighs nothing, whatever its length.
+probabilities is its importance weight, taken per word and pair: a sum would mostly tell
+how long a text is, and with few labels hide what kind it is. Adding Gumbel noise and
+keeping the k largest sums draws k documents without replacement in proportion to their
+weights.
+
+A few toxic words hardly change that weight, however sure a sign they are. Words and word
+pairs that mark texts labelled toxic are therefore looked for apart, and a document with
+more of them than clean ones have weighs nothing, whatever its length.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ LABELLED = 20_000
 # that must not count as toxic.
 RECALL = 0.99
 PRIOR = 3.0
+# A weight is that of a text with so many words and pairs. Short texts lean towards zero,
+# as if they had some more that say nothing.
+TYPICAL_LENGTH = 300
+NEUTRAL_NGRAMS = 20
 # A sign of toxic text is at least so many times as frequent there as in clean text.
 TOXIC_RATIO = 3.0
+TOXIC_PRIOR = 2.0
 WITHOUT_PUNCTUATION = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -113,7 +120,7 @@ def toxic_signs(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> pd.
     n_toxic, n_clean = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return pd.Series(dtype=float, index=pd.Index([], dtype=np.int64))
-    ratio = (F.sum("toxic") + PRIOR) / (F.sum(1 - F.col("toxic")) * (n_toxic / n_clean) + PRIOR)
+    ratio = (F.sum("toxic") + TOXIC_PRIOR) / (F.sum(1 - F.col("toxic")) * (n_toxic / n_clean) + TOXIC_PRIOR)
     signs = (texts.select("toxic", F.explode("ngrams").alias("ngram")).groupBy("ngram")
              .agg(ratio.alias("ratio")).where(F.col("ratio") >= TOXIC_RATIO).toPandas())
     return np.log(signs.set_index("ngram")["ratio"]).sort_index()
@@ -122,8 +129,8 @@ def toxic_signs(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> pd.
 def judge_text(spark: SparkSession, per_bucket: np.ndarray, signs: pd.Series) -> Column:
     """A struct of two measures of ``text``, both 0 without words.
 
-    ``log_ratio`` is that of its probabilities under the two models, ``toxicity`` the sum
-    over the different ``signs`` in it.
+    ``log_ratio`` is that of its probabilities under the two models, scaled to a text of
+    typical length, ``toxicity`` the sum over the different ``signs`` in it.
     """
     model = spark.sparkContext.broadcast((per_bucket, signs.index.to_numpy(np.int64), signs.to_numpy(float)))
 
@@ -138,7 +145,11 @@ def judge_text(spark: SparkSession, per_bucket: np.ndarray, signs: pd.Series) ->
             places = np.minimum(np.searchsorted(ngrams, own), len(ngrams) - 1)
             return float(strengths[np.unique(places[ngrams[places] == own])].sum())
 
-        return pd.DataFrame({"log_ratio": [float(ratios[ngram_buckets(t)].sum()) for t in texts],
+        def log_ratio(text: str | None) -> float:
+            own = ratios[ngram_buckets(text)]
+            return float(own.sum()) * TYPICAL_LENGTH / (len(own) + NEUTRAL_NGRAMS)
+
+        return pd.DataFrame({"log_ratio": [log_ratio(t) for t in texts],
                              "toxicity": [toxicity(t) for t in texts]}, dtype=float)
 
     return judge("text")

@@ -53,6 +53,20 @@ def test_quality_sample_leaves_out_toxic_texts_of_any_length(spark, documents):
     assert not any(i % 5 == 0 for i in kept) and sum(i >= 200 for i in kept) >= 150
 
 
+def test_quality_sample_works_with_few_labels(spark, documents):
+    # Made-up texts of very different lengths; good ones also have words of their own.
+    def text(i):
+        words = [f"good{j}" for j in range(60)] if i % 4 else [f"bad{j}" for j in range(60)]
+        return " ".join(sentence(i, words, 20 + i % 9 ** 2 * 40).split() + [f"own{i}x{j}" for j in range(i % 50)])
+
+    docs = documents([(i, text(i)) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality_resampling.resample_by_quality(docs, labels).where("drawn.kept").collect()}
+    unseen = range(100, 600)
+    assert sum(i in kept for i in unseen if i % 4) >= 0.95 * 375
+    assert sum(i in kept for i in unseen if i % 4 == 0) <= 0.05 * 125
+
+
 @pytest.mark.parametrize("k", [1, 7, 50, 99, 100])
 def test_largest_threshold_is_exact(spark, k):
     values = sorted((random.Random(i).choice([1.0, i * 0.37, -i ** 3]) for i in range(100)), reverse=True)
